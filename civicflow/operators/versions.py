@@ -1,0 +1,25 @@
+"""Keeping the latest version of re-exported rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_versions(rows: DataFrame, key: str = "sr_number", version: str = "last_modified_date") -> DataFrame:
+    """One row per ``key``: the row with the greatest ``version``; a NULL version loses to any value.
+
+    All columns come from the one chosen row. Exact repeats collapse. The
+    choice is a ``max_by`` aggregate, so each task first keeps one row per key
+    of its own input (map-side combine) before anything is shuffled; a key
+    exported many times costs no more than one exported once.
+    """
+    ordering = F.struct(F.col(version).isNotNull().alias("has_version"), F.col(version).alias("version"))
+    return rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), ordering).alias("row")).select("row.*")
+
+
+def merge_versions(stored: DataFrame | None, incoming: DataFrame, key: str = "sr_number",
+                   version: str = "last_modified_date") -> DataFrame:
+    """Merge incoming rows into stored ones: a newer version replaces, an older one is ignored."""
+    rows = incoming if stored is None else stored.unionByName(incoming.select(*stored.columns))
+    return latest_versions(rows, key, version)
