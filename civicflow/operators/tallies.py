@@ -30,6 +30,9 @@ from civicflow.functions.parsing import year_of
 from civicflow.sources.layouts import FEED_MEASURE, HISTORICAL_FEEDS
 
 FEED_NAMES = tuple(feed.name for feed in HISTORICAL_FEEDS)
+# Columns the tallies read from each input.
+FEED_COLUMNS = ["community_area", "creation_date"]
+CURRENT_COLUMNS = ["sr_type", "created_date", "legacy_record", "community_area"]
 CURRENT_SOURCE = len(FEED_NAMES)
 
 

@@ -184,7 +184,7 @@ def resolution_quantiles(current: DataFrame) -> DataFrame:
 
 def resolution_time_quantiles(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile hours from creation to closing per request type."""
-    return resolution_quantiles(LandedInputs(spark, landed_dir).current())
+    return resolution_quantiles(LandedInputs(spark, landed_dir).current(["sr_type", "created_date", "closed_date"]))
 
 
 def distinct_requests(current: DataFrame) -> DataFrame:
@@ -204,7 +204,7 @@ def distinct_requests(current: DataFrame) -> DataFrame:
 
 def distinct_requests_approx(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Approximate distinct request numbers per area and year, discounting repeats and re-exports."""
-    return distinct_requests(LandedInputs(spark, landed_dir).current())
+    return distinct_requests(LandedInputs(spark, landed_dir).current(["sr_number", "created_date", "community_area"]))
 
 
 def legacy_links(current_text: DataFrame, feeds_text: list[DataFrame]) -> DataFrame:

@@ -25,6 +25,8 @@ from civicflow.sources.layouts import ALL_LAYOUTS, HISTORICAL_FEEDS, LAYOUTS
 from civicflow.sources.tables import TableStore, store_for
 
 YEARLY_COLUMNS = ["commarea_year", *MEASURES]
+# Columns of the area dimension that lookups read.
+AREA_COLUMNS = ["area_number", "community"]
 
 
 # ---------------------------------------------------------------- ingest
@@ -113,7 +115,7 @@ def historical_requests_unified(spark: SparkSession, landed_dir: str) -> DataFra
         "latitude",
         "longitude",
     ]
-    parts = [inputs.typed(feed.name).select(F.lit(feed.name).alias("feed"), *cols) for feed in HISTORICAL_FEEDS]
+    parts = [inputs.typed(feed.name, cols).select(F.lit(feed.name).alias("feed"), *cols) for feed in HISTORICAL_FEEDS]
     unified = reduce(DataFrame.unionByName, parts)
     return store_for(spark, landed_dir).overwrite(unified, "historical_requests_unified")
 
@@ -123,7 +125,8 @@ def historical_requests_unified(spark: SparkSession, landed_dir: str) -> DataFra
 
 def _tallies(spark: SparkSession, landed_dir: str, current: bool = True) -> DataFrame:
     inputs = LandedInputs(spark, landed_dir)
-    return tallies.area_year_tallies(inputs.current() if current else None, inputs.feeds())
+    cur = inputs.current(tallies.CURRENT_COLUMNS) if current else None
+    return tallies.area_year_tallies(cur, inputs.feeds(tallies.FEED_COLUMNS))
 
 
 def historical_rollup(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -149,7 +152,8 @@ def feed_counts_by_year(spark: SparkSession, landed_dir: str) -> DataFrame:
 def current_category_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     """New-system counts of the five labels per area and year, legacy rows excluded."""
     inputs = LandedInputs(spark, landed_dir)
-    return tallies.by_commarea(tallies.current_counts(tallies.area_year_tallies(inputs.current(), {})))
+    current = inputs.current(tallies.CURRENT_COLUMNS)
+    return tallies.by_commarea(tallies.current_counts(tallies.area_year_tallies(current, {})))
 
 
 def yearly_counts_by_source(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -192,18 +196,18 @@ def yearly_counters(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def area_lookup(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Name-to-code lookup, published as a keyed table by name."""
-    lookup = dimensions.area_lookup(LandedInputs(spark, landed_dir).areas())
+    lookup = dimensions.area_lookup(LandedInputs(spark, landed_dir).areas(AREA_COLUMNS))
     return store_for(spark, landed_dir).keyed("serving/neighbourhoods", "community").publish(lookup)
 
 
 def area_lookup_frame(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Name-to-code lookup, without publishing."""
-    return dimensions.area_lookup(LandedInputs(spark, landed_dir).areas())
+    return dimensions.area_lookup(LandedInputs(spark, landed_dir).areas(AREA_COLUMNS))
 
 
 def area_code_conflicts(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Names the dimension lists under several codes, and the code the lookup publishes."""
-    return dimensions.area_code_conflicts(LandedInputs(spark, landed_dir).areas())
+    return dimensions.area_code_conflicts(LandedInputs(spark, landed_dir).areas(AREA_COLUMNS))
 
 
 def census_sums_by_area(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -214,7 +218,7 @@ def census_sums_by_area(spark: SparkSession, landed_dir: str) -> DataFrame:
 def income_by_area(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Per-capita income per named area, lowest first; replaces the area income table."""
     inputs = LandedInputs(spark, landed_dir)
-    rows = dimensions.order_by_ratio(dimensions.income_by_area(inputs.census(), inputs.areas()))
+    rows = dimensions.order_by_ratio(dimensions.income_by_area(inputs.census(), inputs.areas(AREA_COLUMNS)))
     store_for(spark, landed_dir).overwrite(rows, "area_income")
     return rows
 
@@ -238,7 +242,7 @@ def unknown_area_codes(spark: SparkSession, landed_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     known = (
-        inputs.areas()
+        inputs.areas(AREA_COLUMNS)
         .where(F.col("area_number").isNotNull())
         .select(F.col("area_number").cast("bigint").alias("area"))
         .distinct()

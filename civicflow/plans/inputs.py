@@ -24,19 +24,19 @@ class LandedInputs:
         """Landed export ``name`` as text, bound to its declared names."""
         return read_landed_table(self.spark, self.base_dir, name)
 
-    def typed(self, name: str) -> DataFrame:
-        """Landed export ``name`` typed by its declared layout."""
-        return conform(self.text(name), LAYOUTS[name])
+    def typed(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """Landed export ``name`` typed by its declared layout (all columns, or only ``columns``)."""
+        return conform(self.text(name), LAYOUTS[name], columns)
 
-    def current(self) -> DataFrame:
-        return self.typed("service_requests")
+    def current(self, columns: list[str] | None = None) -> DataFrame:
+        return self.typed("service_requests", columns)
 
-    def feeds(self) -> dict[str, DataFrame]:
+    def feeds(self, columns: list[str] | None = None) -> dict[str, DataFrame]:
         """The six typed old-system feeds by name."""
-        return {feed.name: self.typed(feed.name) for feed in HISTORICAL_FEEDS}
+        return {feed.name: self.typed(feed.name, columns) for feed in HISTORICAL_FEEDS}
 
-    def areas(self) -> DataFrame:
-        return self.typed("community_areas")
+    def areas(self, columns: list[str] | None = None) -> DataFrame:
+        return self.typed("community_areas", columns)
 
     def census(self) -> DataFrame:
         return read_table(self.spark, self.base_dir, "census_blocks")

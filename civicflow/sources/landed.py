@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicflow.sources.layouts import LAYOUTS, Layout
 
@@ -47,7 +48,10 @@ def csv_scan(spark: SparkSession, path: str, layout: Layout, multi_line: bool =
 
 def bind_by_position(df: DataFrame, layout: Layout) -> DataFrame:
     """Rename columns by position to the layout's names, padding missing ones with NULL text."""
-    cols = df.columns
+    fields = df.schema.fields
+    if [f.name for f in fields] == layout.names and all(isinstance(f.dataType, T.StringType) for f in fields):
+        return df
+    cols = [f.name for f in fields]
     exprs = []
     for i, name in enumerate(layout.names):
         if i < len(cols):
