@@ -73,15 +73,22 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def overwrite(self, df: DataFrame, name: str, sort_by: list[str] | None = None) -> DataFrame:
+    def overwrite(
+        self, df: DataFrame, name: str, sort_by: list[str] | None = None, partition_by: list[str] | None = None
+    ) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the written table.
 
         ``sort_by`` range-partitions and sorts the files by those columns, so
         that readers filtering on a key prefix can skip row groups.
+        ``partition_by`` writes one folder per value of those columns, so that
+        readers filtering on them read only the matching folders.
         """
         if sort_by:
             df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-        df.write.mode("overwrite").format(self.fmt).save(self.path(name))
+        writer = df.write.mode("overwrite").format(self.fmt)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(self.path(name))
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> None:

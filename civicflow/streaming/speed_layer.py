@@ -49,11 +49,16 @@ def _decoded(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def decode_reports(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Typed reports from the landed messages, one per message; rejects go to the rejects table."""
-    decoded = _decoded(spark, landed_dir)
-    store = store_for(spark, landed_dir)
-    store.overwrite(reports.rejected_reports(decoded), "reports/rejects")
-    return reports.valid_reports(decoded)
+    """Typed reports from the landed messages, one per message; rejects go to a rejects output.
+
+    Messages are decoded once and written as one table partitioned by
+    validity: the ``valid=false`` folder is the rejects output, and the
+    ``valid=true`` folder is returned as the typed reports.
+    """
+    decoded = _decoded(spark, landed_dir).withColumn("valid", F.col("reject_reason").isNull())
+    written = store_for(spark, landed_dir).overwrite(decoded, "reports/decoded", partition_by=["valid"])
+    # Partition values read back as text; the filter keeps to the valid=true folder.
+    return reports.valid_reports(written.where(F.col("valid").cast("string") == F.lit("true")))
 
 
 def report_rejects(spark: SparkSession, landed_dir: str) -> DataFrame:
