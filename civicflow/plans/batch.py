@@ -45,10 +45,15 @@ def ingest_export(
     typed = LandedInputs(spark, landed_dir).typed(name)
     written = store.overwrite(typed, f"base/{name}")
     if preview:
-        written.show(5, truncate=40)
+        first_rows(written).show(truncate=40)
     return written
 
 
+def first_rows(df: DataFrame, n: int = 5) -> DataFrame:
+    """Any ``n`` rows of a table, for a quick look after a load; sort first when the rows must be fixed."""
+    return df.limit(n)
+
+
 def ingest_current_requests(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Typed current-system requests (37 columns), written as a base table."""
     return ingest_export(spark, landed_dir, "service_requests")

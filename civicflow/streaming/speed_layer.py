@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.measures import MEASURES
 from civicflow.operators import reports
+from civicflow.operators.dimensions import bounded_broadcast
 from civicflow.plans.batch import area_lookup_frame, yearly_counters
 from civicflow.plans.inputs import LandedInputs
 from civicflow.sources.tables import TableStore, store_for
@@ -67,14 +68,18 @@ def report_rejects(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def unknown_report_names(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Names in valid reports that the published lookup does not know, with message counts and times."""
+    """Names in valid reports that the published lookup does not know, with message counts and times.
+
+    Messages are first reduced to one row per name (map-side, so a name that
+    sends a large share of the messages costs nothing extra), and only those
+    rows are compared with the lookup.
+    """
     valid = reports.valid_reports(_decoded(spark, landed_dir))
-    known = area_lookup_frame(spark, landed_dir).select(F.col("community").alias("neighbourhood"))
-    return (
-        valid.join(known, "neighbourhood", "left_anti")
-        .groupBy("neighbourhood")
-        .agg(F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    per_name = valid.groupBy("neighbourhood").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
+    known = area_lookup_frame(spark, landed_dir).select(F.col("community").alias("neighbourhood"))
+    return per_name.join(bounded_broadcast(known), "neighbourhood", "left_anti")
 
 
 def _stream_paths(store: TableStore, job: str) -> str:
