@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from civicflow.plans import analytics, batch, serving
@@ -45,7 +47,9 @@ JOBS = {
     "live_counts": speed_layer.live_counts,
 }
 
-FOLDERS = ["sf0.01", "sf0.001"]
+# The scale folders, plus a small folder of tables with nulls, repeated rows and
+# repeated keys when one sits beside them.
+FOLDERS = ["sf0.01", "sf0.001"] + (["odd"] if os.path.isdir(data_dir("odd")) else [])
 
 
 def test_every_reference_query_has_a_job():
