@@ -9,6 +9,7 @@ explicitly.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -271,40 +272,65 @@ class BatchTables:
     income: str = "area_income"
 
 
+def _run_together(tasks: dict, workers: int) -> dict:
+    """Run independent Spark jobs from a few threads so they share the executors; results by name.
+
+    An error in any job is raised here, after the others finish.
+    """
+    if workers <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def build_batch_layer(
     spark: SparkSession,
     landed_dir: str,
     store: TableStore,
     names: BatchTables = BatchTables(),
     census_path: str | None = None,
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Rebuild the batch layer from landed exports to serving tables; return the yearly counts.
 
     In dependency order: the eight typed base tables, the area-year tallies
-    (one scan of the typed tables, one shuffle), the consolidated historical
-    counts, the keyed yearly table and counter table, the name lookup and the
-    area income table. Every later step reads the typed tables this run wrote.
-    Running it twice on unchanged inputs writes the same tables.
+    (one scan of the typed tables, one shuffle), then the consolidated
+    historical counts, the keyed yearly table and counter table, the name
+    lookup and the area income table. Every later step reads the typed tables
+    this run wrote. Steps that do not depend on each other are submitted as
+    up to ``concurrent_jobs`` simultaneous Spark jobs. Running it twice on
+    unchanged inputs writes the same tables.
     """
     landed = LandedInputs(spark, landed_dir)
-    typed = {}
-    for layout in ALL_LAYOUTS:
-        typed[layout.name] = store.overwrite(landed.typed(layout.name), names.base_prefix + layout.name)
+
+    def load(layout_name: str):
+        return lambda: store.overwrite(landed.typed(layout_name), names.base_prefix + layout_name)
+
+    typed = _run_together({layout.name: load(layout.name) for layout in ALL_LAYOUTS}, concurrent_jobs)
     feeds = {feed.name: typed[feed.name] for feed in HISTORICAL_FEEDS}
     tally = store.overwrite(tallies.area_year_tallies(typed["service_requests"], feeds), names.tallies)
-
-    store.overwrite(
-        tallies.by_commarea(tallies.historical_counts(tally, "inner")), names.historical, sort_by=["commarea", "year"]
-    )
     yearly = tallies.by_key(tallies.combined_counts(tally, "inner"))
-    published = store.keyed(names.yearly, "commarea_year").publish(yearly)
-    store.keyed(names.counters, "commarea_year").publish(yearly)
-    store.keyed(names.lookup, "community").publish(dimensions.area_lookup(typed["community_areas"]))
     census = spark.read.parquet(census_path) if census_path else landed.census()
-    store.overwrite(
-        dimensions.order_by_ratio(dimensions.income_by_area(census, typed["community_areas"])), names.income
+    areas = typed["community_areas"]
+
+    outputs = _run_together(
+        {
+            "historical": lambda: store.overwrite(
+                tallies.by_commarea(tallies.historical_counts(tally, "inner")),
+                names.historical,
+                sort_by=["commarea", "year"],
+            ),
+            "yearly": lambda: store.keyed(names.yearly, "commarea_year").publish(yearly),
+            "counters": lambda: store.keyed(names.counters, "commarea_year").publish(yearly),
+            "lookup": lambda: store.keyed(names.lookup, "community").publish(dimensions.area_lookup(areas)),
+            "income": lambda: store.overwrite(
+                dimensions.order_by_ratio(dimensions.income_by_area(census, areas)), names.income
+            ),
+        },
+        concurrent_jobs,
     )
-    return published
+    return outputs["yearly"]
 
 
 def batch_layer_build(spark: SparkSession, landed_dir: str) -> DataFrame:
