@@ -5,8 +5,8 @@ tables are replaced on every write. Keyed tables (:class:`KeyedTable`) follow
 the serving-store rule instead: a published row replaces the stored row with
 its key and every other stored key stays. Because a file table cannot be
 read and overwritten by the same job, each publish writes a new generation
-folder (``generation=N``) next to the previous one and readers take the
-highest complete generation. Older generations are left in place for the
+folder (``generation=N``) next to the previous one, then records it in a
+small commit log; readers take the highest committed generation. Older generations are left in place for the
 operator to expire; nothing here deletes data it did not create in the run.
 """
 
@@ -18,6 +18,7 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicflow.operators.serving import merge_keyed
 
@@ -117,8 +118,23 @@ class KeyedTable:
         self.key = [key] if isinstance(key, str) else list(key)
         self.fmt = fmt
 
+    @property
+    def commits_path(self) -> str:
+        """Log of committed generations: one tiny row per publish, written after its data."""
+        return f"{self.path}/_commits"
+
     def latest_generation(self) -> int | None:
-        """Highest generation with committed files, or None for an empty table."""
+        """Highest committed generation, or None for an empty table.
+
+        The commit log holds one row per generation, so finding the latest
+        never lists the data files. A generation whose write failed has no
+        log row and is never read. Tables written without a log fall back to
+        the generation folders that hold files.
+        """
+        try:
+            return self.spark.read.format(self.fmt).load(self.commits_path).agg(F.max("generation")).first()[0]
+        except AnalysisException:
+            pass
         try:
             files = self.spark.read.format(self.fmt).load(self.path).inputFiles()
         except AnalysisException:
@@ -161,4 +177,6 @@ class KeyedTable:
             .format(self.fmt)
             .save(target)
         )
+        commit = self.spark.createDataFrame([(gen,)], "generation int")
+        commit.coalesce(1).write.mode("append").format(self.fmt).save(self.commits_path)
         return self.spark.read.format(self.fmt).load(target)
