@@ -30,7 +30,8 @@ def plain_code(area: Column | str) -> Column:
 
 def compose_key(area: Column | str, year: Column | str) -> Column:
     """``AA_YYYY`` from an area code and a year; NULL when either part is NULL."""
-    return F.concat(pad_code(area), F.lit(KEY_SEPARATOR), _col(year).cast("string"))
+    digits = _col(year).cast("string")
+    return F.concat(pad_code(area), F.lit(KEY_SEPARATOR), F.lpad(digits, F.greatest(F.length(digits), F.lit(4)), "0"))
 
 
 def key_code(key: Column | str) -> Column:

@@ -17,11 +17,11 @@ execution splits such partitions.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.sources.staging import staged
+
 
 def parent_edges(requests: DataFrame, node: str = "sr_number", parent: str = "parent_sr_number") -> DataFrame:
     """One (node, parent) edge per node that names a non-blank parent; the smallest parent wins."""
@@ -34,20 +34,18 @@ def parent_edges(requests: DataFrame, node: str = "sr_number", parent: str = "pa
     )
 
 
-def resolve_roots(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_roots(edges: DataFrame) -> DataFrame:
     """Follow each node's parents to a node without an edge.
 
     ``edges`` has one row per node: (node, parent). Returns (node, root,
     depth) for every node; nodes on or leading into a cycle get NULL root and
-    depth. ``max_rounds`` defaults to the bound that makes cycle detection
-    exact.
+    depth. Pointers double in reach each round. While a chain is unfinished,
+    fewer nodes move each time, so once their number stays the same only those
+    caught in cycles are left: the rounds follow the longest chain.
     """
-    if max_rounds is None:
-        n = edges.count()
-        max_rounds = max(1, math.ceil(math.log2(max(n, 1)))) + 1
-    state = edges.select("node", F.col("parent").alias("anc"), F.lit(1).alias("depth")).checkpoint()
-    moving = True
-    for _ in range(max_rounds):
+    state = staged(edges.select("node", F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("depth")))
+    moving = None
+    while True:
         s, t = state.alias("s"), state.alias("t")
         step = s.join(t, F.col("s.anc") == F.col("t.node"), "left").select(
             F.col("s.node").alias("node"),
@@ -55,10 +53,11 @@ def resolve_roots(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
             (F.col("s.depth") + F.coalesce(F.col("t.depth"), F.lit(0))).alias("depth"),
             F.col("t.node").isNotNull().alias("moved"),
         )
-        state = step.checkpoint()
-        moving = state.where("moved").limit(1).count() > 0
-        state = state.drop("moved")
-        if not moving:
+        # Written and read back, so that the next join is planned by the real size.
+        step = staged(step)
+        before, moving = moving, step.where("moved").count()
+        state = step.drop("moved")
+        if moving in (0, before):
             break
     # A node whose pointer still has an edge after the last round never reaches a root.
     s, t = state.alias("s"), state.select(F.col("node").alias("linked")).alias("t")

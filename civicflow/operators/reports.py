@@ -47,7 +47,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     neighbourhood and the five flags (meaningful for valid rows only).
     Works on a batch or a streaming frame.
     """
-    parsed = F.try_parse_json(F.col("value"))
+    # The parser stops at the end of the first value and ignores what follows. Inside an array, a mark after the text
+    # comes second only if the text is exactly one value.
+    mark = F.md5("value")
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(framed, "$[1]", "string") == mark
+    parsed = F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
     return (
         messages.select("partition", "offset", "ts", "value", parsed.alias("parsed"))
         .select(

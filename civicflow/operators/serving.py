@@ -22,15 +22,17 @@ CELL_FAMILY = "request"
 
 
 def merge_keyed(stored: DataFrame | None, updates: DataFrame, key: list[str] | str) -> DataFrame:
-    """Upsert: stored rows whose key has no update, plus every update row as it is.
+    """Upsert: stored rows whose key has no update, plus the updates, which hold each key once.
 
-    Idempotent, and independent of row order in either input.
+    Both inputs are read once and grouped together. Idempotent, and independent of row order in either input.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if stored is None:
         return updates
-    kept = stored.join(updates.select(*keys), keys, "left_anti")
-    return kept.unionByName(updates.select(*stored.columns))
+    rest = F.struct(*[c for c in stored.columns if c not in keys]).alias("row")
+    both = stored.select(*keys, rest, F.lit(0).alias("new")).unionByName(updates.select(*keys, rest, F.lit(1).alias("new")))
+    newest = both.groupBy(*keys).agg(F.max_by("row", "new").alias("row"))
+    return newest.select(*[c if c in keys else F.col("row")[c].alias(c) for c in stored.columns])
 
 
 def point_lookup(serving: DataFrame, requested: DataFrame, key: str = "commarea_year") -> DataFrame:

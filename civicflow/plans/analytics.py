@@ -21,7 +21,7 @@ from civicflow.operators import chains, dimensions, versions
 from civicflow.plans.batch import yearly_counts_frame
 from civicflow.plans.inputs import LandedInputs
 from civicflow.sources.layouts import HISTORICAL_FEEDS
-from civicflow.sources.tables import ensure_checkpoint_dir, store_for
+from civicflow.sources.tables import store_for
 
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -161,15 +161,16 @@ def current_requests_latest_version(spark: SparkSession, landed_dir: str) -> Dat
 
 def duplicate_chains(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Each duplicate request resolved through its parents to the root request."""
-    store = store_for(spark, landed_dir)
-    ensure_checkpoint_dir(spark, store.scratch("checkpoints"))
     requests = LandedInputs(spark, landed_dir).text("service_requests").select("sr_number", "parent_sr_number")
     return chains.duplicate_chains(requests)
 
 
 def resolution_quantiles(current: DataFrame) -> DataFrame:
     """Per request type: rows used, approximate median and 90th percentile of hours to close."""
-    hours = F.timestamp_diff("MICROSECOND", F.col("created_date"), F.col("closed_date")) / F.lit(3_600_000_000.0)
+    # A difference of local times, which no time zone's clock changes can alter.
+    took = F.col("closed_date") - F.col("created_date")
+    day, hour, minute, second = (F.extract(F.lit(part), took) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    hours = (((day * 24 + hour) * 60 + minute) * 60 + second).cast("double") / 3600
     used = current.where(
         F.col("sr_type").isNotNull()
         & F.col("created_date").isNotNull()

@@ -34,17 +34,19 @@ AREA_COLUMNS = ["area_number", "community"]
 
 
 def ingest_export(
-    spark: SparkSession, landed_dir: str, name: str, store: TableStore | None = None, preview: bool = True
+    spark: SparkSession, landed_dir: str, name: str, store: TableStore | None = None, preview: bool = True,
+    fmt: str = "parquet", prefix: str = "base/",
 ) -> DataFrame:
     """Type one landed export and replace its typed base table; return the written table.
 
     Columns are bound by export position to the declared names, typed by the
     reading rules, and written in a columnar format. A five-row preview of the
-    written table is shown, as a quick look for whoever runs the load.
+    written table is shown, as a quick look for whoever runs the load. ``fmt``
+    is ``csv`` for exports as the portal delivers them (``<name>.csv``).
     """
     store = store or store_for(spark, landed_dir)
-    typed = LandedInputs(spark, landed_dir).typed(name)
-    written = store.overwrite(typed, f"base/{name}")
+    typed = LandedInputs(spark, landed_dir, fmt).typed(name)
+    written = store.overwrite(typed, prefix + name)
     if preview:
         first_rows(written).show(truncate=40)
     return written
@@ -291,6 +293,7 @@ def build_batch_layer(
     names: BatchTables = BatchTables(),
     census_path: str | None = None,
     concurrent_jobs: int = 4,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Rebuild the batch layer from landed exports to serving tables; return the yearly counts.
 
@@ -300,12 +303,13 @@ def build_batch_layer(
     lookup and the area income table. Every later step reads the typed tables
     this run wrote. Steps that do not depend on each other are submitted as
     up to ``concurrent_jobs`` simultaneous Spark jobs. Running it twice on
-    unchanged inputs writes the same tables.
+    unchanged inputs writes the same tables. ``fmt`` is the exports' format, as
+    in :func:`ingest_export`.
     """
     landed = LandedInputs(spark, landed_dir)
 
     def load(layout_name: str):
-        return lambda: store.overwrite(landed.typed(layout_name), names.base_prefix + layout_name)
+        return lambda: ingest_export(spark, landed_dir, layout_name, store, fmt=fmt, prefix=names.base_prefix)
 
     typed = _run_together({layout.name: load(layout.name) for layout in ALL_LAYOUTS}, concurrent_jobs)
     feeds = {feed.name: typed[feed.name] for feed in HISTORICAL_FEEDS}

@@ -9,20 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators.conform import conform
-from civicflow.sources.landed import read_landed_table, read_table
+from civicflow.sources.landed import read_landed, read_table
 from civicflow.sources.layouts import HISTORICAL_FEEDS, LAYOUTS
 
 
 class LandedInputs:
-    """The landed exports and typed inputs found in one folder."""
+    """The landed exports and typed inputs found in one folder; ``fmt`` is the format of the exports."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.base_dir = base_dir
+        self.fmt = fmt
 
     def text(self, name: str) -> DataFrame:
         """Landed export ``name`` as text, bound to its declared names."""
-        return read_landed_table(self.spark, self.base_dir, name)
+        return read_landed(self.spark, f"{self.base_dir}/{name}.{self.fmt}", LAYOUTS[name], self.fmt)
 
     def typed(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Landed export ``name`` typed by its declared layout (all columns, or only ``columns``)."""

@@ -1,55 +0,0 @@
-"""Landed exports, declared layouts, and the table store jobs write to."""
-
-from civicflow.sources.landed import (
-    bind_by_position,
-    csv_scan,
-    read_landed,
-    read_landed_table,
-    read_table,
-    table_path,
-)
-from civicflow.sources.layouts import (
-    ALL_LAYOUTS,
-    CENSUS_SCHEMA,
-    COMMUNITY_AREAS,
-    FEED_MEASURE,
-    HISTORICAL_FEEDS,
-    LAYOUTS,
-    MESSAGE_SCHEMA,
-    SERVICE_REQUESTS,
-    SUBMISSION_SCHEMA,
-    Layout,
-)
-from civicflow.sources.tables import (
-    KeyedTable,
-    TableStore,
-    default_root,
-    ensure_checkpoint_dir,
-    path_exists,
-    store_for,
-)
-
-__all__ = [
-    "ALL_LAYOUTS",
-    "CENSUS_SCHEMA",
-    "COMMUNITY_AREAS",
-    "FEED_MEASURE",
-    "HISTORICAL_FEEDS",
-    "KeyedTable",
-    "LAYOUTS",
-    "Layout",
-    "MESSAGE_SCHEMA",
-    "SERVICE_REQUESTS",
-    "SUBMISSION_SCHEMA",
-    "TableStore",
-    "bind_by_position",
-    "csv_scan",
-    "default_root",
-    "ensure_checkpoint_dir",
-    "path_exists",
-    "read_landed",
-    "read_landed_table",
-    "read_table",
-    "store_for",
-    "table_path",
-]

@@ -25,6 +25,9 @@ from civicflow.operators.serving import merge_keyed
 # Session setting naming the folder that holds this library's tables.
 TABLES_DIR_SETTING = "spark.civicflow.tablesDir"
 
+# Column of published tables: the generation that a row was last updated in.
+_WRITTEN_IN = "_written_in"
+
 _GENERATION = re.compile(r"/generation=(\d+)(/|$)")
 
 
@@ -34,6 +37,8 @@ def default_root(spark: SparkSession) -> str:
     if root:
         return root
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+        raise ValueError(f"{warehouse} is a local folder; set {TABLES_DIR_SETTING} to one that all executors share")
     return warehouse.rstrip("/") + "/civicflow"
 
 
@@ -45,15 +50,6 @@ def store_for(spark: SparkSession, input_dir: str, root: str | None = None) -> T
     return TableStore(spark, f"{(root or default_root(spark)).rstrip('/')}/{tag}-{digest}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return the session's checkpoint folder, setting ``fallback`` only when none is set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
-
-
 def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when ``path`` holds a readable table of format ``fmt``."""
     try:
@@ -90,7 +86,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
-        return self.read(name)
+        # An empty partitioned table has no files to tell its columns.
+        return self.spark.read.schema(df.schema).format(self.fmt).load(self.path(name))
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").format(self.fmt).save(self.path(name))
@@ -147,10 +144,10 @@ class KeyedTable:
         gen = self.latest_generation()
         if gen is None:
             return None
-        return self.spark.read.format(self.fmt).load(f"{self.path}/generation={gen}")
+        return self.spark.read.format(self.fmt).load(f"{self.path}/generation={gen}").drop(_WRITTEN_IN)
 
     def publish(self, updates: DataFrame) -> DataFrame:
-        """Merge ``updates`` into the stored rows and write them as the next generation.
+        """Merge ``updates`` into the stored rows, write them as the next generation, and return the updated rows.
 
         An update replaces the stored row with its key; other stored keys stay.
         The stored generation is read and a new one written, never the same
@@ -160,8 +157,11 @@ class KeyedTable:
         stored = None
         if gen is not None:
             stored = self.spark.read.format(self.fmt).load(f"{self.path}/generation={gen}")
-        merged = merge_keyed(stored, updates, self.key)
-        return self._write(merged, 0 if gen is None else gen + 1)
+            if _WRITTEN_IN not in stored.columns:
+                stored = stored.withColumn(_WRITTEN_IN, F.lit(gen))
+        following = 0 if gen is None else gen + 1
+        merged = merge_keyed(stored, updates.withColumn(_WRITTEN_IN, F.lit(following)), self.key)
+        return self._write(merged, following).where(F.col(_WRITTEN_IN) == following).drop(_WRITTEN_IN)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the whole next generation, dropping keys they lack."""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civicflow.functions.keys import compose_key
 from civicflow.functions.measures import MEASURES
 from civicflow.operators import reports
 from civicflow.operators.dimensions import bounded_broadcast
@@ -30,12 +31,9 @@ INCREMENTS_TABLE = "stream/report_increments"
 Trigger = dict
 
 
-def file_messages(spark: SparkSession, folder: str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of (partition, offset, ts, key, value) messages landed as columnar files in ``folder``."""
+def file_messages(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of (partition, offset, ts, key, value) messages landed as columnar files in ``folder`` (may be a pattern)."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -114,7 +112,7 @@ def increments(valid: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     codes = bounded_broadcast(lookup.select(F.col("community").alias("neighbourhood"), "commarea"))
     matched = valid.join(codes, "neighbourhood", "inner")
-    key = F.concat(F.col("commarea"), F.lit("_"), F.year("ts").cast("string"))
+    key = compose_key("commarea", F.year("ts"))
     return matched.groupBy(key.alias("commarea_year")).agg(
         *[F.count_if(F.col(f)).alias(f) for f in MEASURES]
     )

@@ -20,22 +20,28 @@ from civicflow.plans.inputs import LandedInputs
 from civicflow.sources.tables import TableStore, store_for
 from civicflow.streaming import jobs
 
-MESSAGES_FILE = "report_messages.parquet"
+# A pattern, so that a stream finds the table both as one file and as a folder of part files.
+MESSAGES_FILE = "report_messages.[p]arquet"
 TOPIC_TABLE = "topic/reports"
 RUN_TO_END = {"availableNow": True}
 
 
 def write_to_topic(messages: DataFrame, store: TableStore, kafka: dict | None = None) -> None:
-    """Append (key, value) messages to the report topic; a failed write fails the job.
+    """Append messages to the report topic; a failed write fails the job.
+
+    A folder topic numbers messages by their submission, so publishing a submission again repeats its message
+    instead of adding one, and :func:`civicflow.streaming.jobs.file_messages` can read the topic as a stream.
 
     ``kafka`` holds writer options (``kafka.bootstrap.servers``, ``topic``) to
     produce to Kafka; without it the topic is a folder of columnar files.
     """
-    out = messages.select("key", "value")
     if kafka:
-        out.write.format("kafka").options(**kafka).save()
+        messages.select("key", "value").write.format("kafka").options(**kafka).save()
     else:
-        store.append(out, TOPIC_TABLE)
+        numbered = messages.select(
+            F.lit(0).alias("partition"), F.col("submission_id").alias("offset"), F.localtimestamp().alias("ts"), "key", "value"
+        )
+        store.append(numbered, TOPIC_TABLE)
 
 
 def publish_reports(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -94,10 +100,10 @@ def latest_reports_stream(spark: SparkSession, landed_dir: str) -> DataFrame:
     store = store_for(spark, landed_dir)
     started = [
         jobs.start_rejects(
-            jobs.file_messages(spark, landed_dir, MESSAGES_FILE), store, _stream_paths(store, "rejects"), RUN_TO_END
+            jobs.file_messages(spark, f"{landed_dir}/{MESSAGES_FILE}"), store, _stream_paths(store, "rejects"), RUN_TO_END
         ),
         jobs.start_latest_reports(
-            jobs.file_messages(spark, landed_dir, MESSAGES_FILE), store, _stream_paths(store, "latest"), RUN_TO_END
+            jobs.file_messages(spark, f"{landed_dir}/{MESSAGES_FILE}"), store, _stream_paths(store, "latest"), RUN_TO_END
         ),
     ]
     for query in started:
@@ -110,7 +116,7 @@ def run_increments(spark: SparkSession, landed_dir: str, store: TableStore) -> D
     """Run the increments stream to the end of the available messages; return the increments table."""
     lookup = area_lookup_frame(spark, landed_dir)
     query = jobs.start_report_increments(
-        jobs.file_messages(spark, landed_dir, MESSAGES_FILE),
+        jobs.file_messages(spark, f"{landed_dir}/{MESSAGES_FILE}"),
         lookup,
         store,
         _stream_paths(store, "increments"),

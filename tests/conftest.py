@@ -8,17 +8,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
-
 @pytest.fixture(scope="session")
 def run_dir() -> str:
     """A fresh scratch folder for this test run."""
@@ -40,30 +32,3 @@ def spark(run_dir):
         session.sparkContext.setCheckpointDir(os.path.join(run_dir, "checkpoints"))
     yield session
     session.stop()
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``folder`` registered as a view under its name."""
-    con = duckdb.connect()
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            con.sql(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
-    return con
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 6)
-    if isinstance(value, dict):
-        return tuple(sorted(value.items()))
-    if isinstance(value, list):
-        return tuple(value)
-    if type(value).__name__ == "Decimal":
-        return float(value)
-    return value
-
-
-def as_bag(rows) -> list[tuple]:
-    """Rows as a sorted list of normalised tuples, for order-free comparison."""
-    out = [tuple(normalise(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))

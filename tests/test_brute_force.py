@@ -17,7 +17,7 @@ from civicflow.sources.landed import csv_scan
 from civicflow.sources.layouts import COMMUNITY_AREAS
 from civicflow.streaming import speed_layer
 
-from conftest import data_dir
+from table_helpers import data_dir
 
 SF = "sf0.01"
 

@@ -13,7 +13,7 @@ from civicflow.operators.conform import conform
 from civicflow.sources.layouts import COMMUNITY_AREAS, HISTORICAL_FEEDS, LAYOUTS, SERVICE_REQUESTS
 from civicflow.plans.serving import area_report_rows, report_for_names
 
-from conftest import as_bag
+from table_helpers import as_bag
 
 LABELS = {
     1: "Street Light Out Complaint",

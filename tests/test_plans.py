@@ -9,7 +9,7 @@ import re
 from civicflow.plans import batch, serving
 from civicflow.streaming import speed_layer
 
-from conftest import data_dir
+from table_helpers import data_dir
 
 
 def formatted(df) -> str:

@@ -10,7 +10,7 @@ from civicflow.plans import analytics, batch, serving
 from civicflow.plans.reference_sql import reference_sql
 from civicflow.streaming import speed_layer
 
-from conftest import as_bag, data_dir, duck_over
+from table_helpers import as_bag, data_dir, duck_over
 
 JOBS = {
     "historical_rollup": batch.historical_rollup,

@@ -11,7 +11,7 @@ from civicflow.plans.inputs import LandedInputs
 from civicflow.sources.tables import TableStore
 from civicflow.streaming import jobs
 
-from conftest import as_bag, data_dir
+from table_helpers import as_bag, data_dir
 
 RUN_TO_END = {"availableNow": True}
 
@@ -83,8 +83,10 @@ def test_replayed_publish_is_harmless(spark, run_dir):
     first = spark.createDataFrame([("03_2019", 1), ("41_2019", 2)], schema)
     table.publish(first)
     update = spark.createDataFrame([("03_2019", 5)], schema)
-    once = as_bag(table.publish(update).collect())
-    twice = as_bag(table.publish(update).collect())
+    table.publish(update)
+    once = as_bag(table.read().collect())
+    table.publish(update)
+    twice = as_bag(table.read().collect())
     assert once == twice == [("03_2019", 5), ("41_2019", 2)]
 
 
