@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.staging import staged
+from civicflow.sources.staging import staged
 from civicflow.llm.text import bind, words
 
 _CHUNK = 256
@@ -45,18 +45,20 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _halves(codes: Column) -> Column:
-    """Hashes of a line's first and last half, once as itself and once as the longer one of a pair."""
+    """Hashes of a line's first and last half; of even lines also the halves of the next shorter line.
+
+    Two lines at most one word apart in length thus have halves of a common length.
+    """
     n = F.size(codes)
 
-    def both(longer: int) -> list[Column]:
-        half = F.floor((n - longer) / 2).cast("int")
-        tag = n - longer
+    def both(half: Column) -> list[Column]:
         return [
-            F.struct(F.xxhash64(tag, F.lit(0), F.slice(codes, 1, half)).alias("key"), half.alias("start"), n.alias("end")),
-            F.struct(F.xxhash64(tag, F.lit(1), F.slice(codes, n - half + 1, half)).alias("key"), F.lit(0).alias("start"), (n - half).alias("end")),
+            F.struct(F.xxhash64(half, F.lit(0), F.slice(codes, 1, half)).alias("key"), half.alias("start"), n.alias("end")),
+            F.struct(F.xxhash64(half, F.lit(1), F.slice(codes, n - half + 1, half)).alias("key"), F.lit(0).alias("start"), (n - half).alias("end")),
         ]
 
-    return F.array(*both(0), *both(1))
+    half = F.floor(n / 2).cast("int")
+    return F.when(n % 2 == 1, F.array(*both(half))).otherwise(F.array(*both(half), *both(half - 1)))
 
 
 def _variants(codes: Column, start: Column, end: Column) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # Characters that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
-GAP = r"[\x20\x09-\x0D]+"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -19,9 +18,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The words of a text in order; none for NULL."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, GAP))
+    """The words of a text in order; none for NULL. Splitting at a plain blank is much faster than at a pattern."""
+    blank = F.translate(F.coalesce(text, F.lit("")), BLANKS, " " * len(BLANKS))
+    return F.array_remove(F.split(blank, " "), "")
 
 
 def word_count(text: Column) -> Column:
