@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.llm import host_reputation, host_rules, language_vectors, line_dedup, near_duplicates, perplexity, projection_forest, sequence_packing, source_mixing, token_store
-from civicflow.llm.staging import shared_folder
+from civicflow.sources.staging import shared_folder
 
 # Folder of the public tokenizers' files.
 TOKENIZERS = "TOKENIZER_DIR"
