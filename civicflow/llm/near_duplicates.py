@@ -6,7 +6,8 @@ documents share, the fewer bits differ, so a count of differing bits tells most
 
 A bucket may hold a large part of the corpus, so its pairs are not written out. In each round a bucket's members meet
 one of them, and every document is confirmed against the most similar it met. Documents that are connected by then need
-no further comparison. What is left goes through an exact last pass over all pairs of a bucket not yet connected.
+no further comparison. What is left gets longer sketches and goes through a last pass over all pairs of a bucket not yet
+connected, each pair in the first bucket that it shares.
 """
 
 from __future__ import annotations
@@ -26,19 +27,20 @@ SAMPLES = 256
 ROWS = 4
 # 32 bands of four miss a pair of similarity 0.75 about five times in a million.
 BANDS = 32
-SKETCH_WORDS = 16
-_BITS = 64 * SKETCH_WORDS
+# Sketches of the last pass tell pairs just below the limit from those above it.
+LONG_SAMPLES = 1024
+_BITS_PER_SAMPLE = 4
 _random = np.random.default_rng(5)
-_TIMES = _random.integers(0, 1 << 31, SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1)
-_PLUS = _random.integers(0, 1 << 32, SAMPLES, np.uint32)
+_TIMES = _random.integers(0, 1 << 31, LONG_SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1)
+_PLUS = _random.integers(0, 1 << 32, LONG_SAMPLES, np.uint32)
 
 
-def minhash(hashes: np.ndarray) -> np.ndarray:
+def minhash(hashes: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
     """The smallest value of a shingle set under each of the hash functions."""
-    low = np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
+    low = np.full(samples, 0xFFFFFFFF, np.uint32)
     values = (hashes >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(values), 2048):
-        x = values[start : start + 2048] * _TIMES[:, None] + _PLUS[:, None]
+        x = values[start : start + 2048] * _TIMES[:samples, None] + _PLUS[:samples, None]
         x ^= x >> np.uint32(15)
         np.minimum(low, (x * np.uint32(0x2C1B3C6D)).min(axis=1), out=low)
     return low
@@ -46,15 +48,18 @@ def minhash(hashes: np.ndarray) -> np.ndarray:
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """Bits that an odd number of samples (each with its place) fall on, as 64-bit integers."""
-    keys = mix(samples.astype(np.uint64) * np.uint64(SAMPLES) + np.arange(SAMPLES, dtype=np.uint64))
-    parity = (np.bincount((keys >> np.uint64(20)).astype(np.int64) % _BITS, minlength=_BITS) & 1).astype(np.uint8)
+    n, bits = len(samples), len(samples) * _BITS_PER_SAMPLE
+    keys = mix(samples.astype(np.uint64) * np.uint64(n) + np.arange(n, dtype=np.uint64))
+    parity = (np.bincount((keys >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1).astype(np.uint8)
     return np.packbits(parity).view(np.int64)
 
 
-def most_differing_bits(similarity: float, deviations: float = 5.0) -> int:
+def most_differing_bits(similarity: float, samples: int = SAMPLES, deviations: float = 5.0) -> int:
     """The bits by which two sketches of sets at least so similar may differ, short of rare chance."""
-    differing = 1 - similarity + deviations * np.sqrt(similarity * (1 - similarity) / SAMPLES)
-    return int(np.ceil(_BITS * (1 - np.exp(-4 * SAMPLES * min(1.0, differing) / _BITS)) / 2)) + 8
+    bits = samples * _BITS_PER_SAMPLE
+    differing = 1 - similarity + deviations * np.sqrt(similarity * (1 - similarity) / samples)
+    # Samples that fall on a common bit add some chance of their own.
+    return int(np.ceil(bits * (1 - np.exp(-4 * samples * min(1.0, differing) / bits)) / 2 + np.sqrt(bits) / 4))
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -96,9 +101,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return with_both.select("a", "b", "text_a", "text_b").mapInPandas(confirm, "a long, b long")
 
 
+def _long_sketches(texts: DataFrame) -> DataFrame:
+    """doc_id and a sketch of LONG_SAMPLES samples."""
+
+    def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [odd_sketch(minhash(shingle_set(text), LONG_SAMPLES)) for text in frame["text"]]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "long_sketch": found})
+
+    return texts.select("doc_id", "text").mapInPandas(sketch, "doc_id long, long_sketch array<long>")
+
+
 def _differing(one: str, two: str) -> Column:
     """How many bits two sketches differ in."""
-    return sum((F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(two, F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
+    words = range(SAMPLES * _BITS_PER_SAMPLE // 64)
+    return sum((F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(two, F.lit(i)))) for i in words), F.lit(0))
+
+
+def _long_differing(one: str, two: str) -> Column:
+    """The same for long sketches, whose many terms would make compiled code too large."""
+    return F.aggregate(F.zip_with(one, two, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda done, n: done + n)
 
 
 def _links(members: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int, rounds: int) -> DataFrame:
@@ -123,23 +145,31 @@ def _links(members: DataFrame, sketches: DataFrame, texts: DataFrame, percent: i
             "bucket", F.col("hub.doc_id").alias("hub"), F.col("hub.group").alias("hub_group")
         )
         met = left.join(hubs, "bucket").filter(F.col("group") != F.col("hub_group")).select("doc_id", "hub").distinct()
-        met = met.join(sketches, "doc_id").join(sketches.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("other")), "hub")
+        met = met.join(sketches.select("doc_id", "sketch"), "doc_id").join(sketches.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("other")), "hub")
         met = met.select("doc_id", "hub", _differing("sketch", "other").alias("bits")).filter(F.col("bits") <= most)
         nearest = met.groupBy(F.col("doc_id").alias("a")).agg(F.min(F.struct("bits", "hub"))["hub"].alias("b"))
         found = staged(_confirmed(staged(nearest), texts, percent))
         links = found if links is None else links.unionByName(found)
         labels = components(links)
 
-    left = staged(grouped().join(sketches, "doc_id"))
+    left = staged(grouped())
     # The group with most members of a bucket need not be compared within itself.
     sizes = left.groupBy("bucket", "group").agg(F.count("*").alias("n"))
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "group"))["group"].alias("main"))
-    side = left.join(main, "bucket")
-    small = side.filter("group != main").select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("group_a"), F.col("sketch").alias("one"))
-    every = side.select("bucket", "main", F.col("doc_id").alias("b"), F.col("group").alias("group_b"), F.col("sketch").alias("two"))
-    apart = (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    pairs = small.join(every, (small["bucket"] == every["bucket"]) & apart & (_differing("one", "two") <= most)).select("a", "b")
-    return links.unionByName(staged(_confirmed(staged(pairs.distinct()), texts, percent)))
+    open_texts = texts.join(left.select("doc_id").distinct(), "doc_id", "left_semi")
+    known = staged(_long_sketches(open_texts).join(sketches, "doc_id"))
+    side = left.join(main, "bucket").join(known, "doc_id")
+    side = side.withColumn("before", F.slice("bands", F.lit(1), F.array_position("bands", F.col("bucket")).cast("int") - 1))
+    fields = ["doc_id", "group", "before", "sketch", "long_sketch"]
+    small = side.filter("group != main").select("bucket", *[F.col(f).alias(f"{f}_a") for f in fields])
+    every = side.select("bucket", "main", *[F.col(f).alias(f"{f}_b") for f in fields])
+    # All buckets that two documents of different groups share are open, so the first of them is among these.
+    apart = (F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("main")) | (F.col("doc_id_a") < F.col("doc_id_b")))
+    alike = _differing("sketch_a", "sketch_b") <= most
+    alike &= ~F.arrays_overlap("before_a", "before_b")
+    alike &= _long_differing("long_sketch_a", "long_sketch_b") <= most_differing_bits(percent / 100, LONG_SAMPLES)
+    pairs = small.join(every, (small["bucket"] == every["bucket"]) & apart & alike).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+    return links.unionByName(staged(_confirmed(staged(pairs), texts, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, rounds: int = 2) -> DataFrame:
@@ -157,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, rounds: int = 2) -
     placed = classes.select("doc_id", F.explode("bands").alias("bucket"))
     shared_ = placed.groupBy("bucket").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).filter("x != y")
     members = staged(placed.join(shared_.select("bucket"), "bucket", "left_semi"))
-    sketches = staged(classes.select("doc_id", "sketch").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    sketches = staged(classes.select("doc_id", "bands", "sketch").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     texts = staged(docs.select("doc_id", "text").join(sketches.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     labels = components(_links(members, sketches, texts, percent, rounds))
     roots = classes.select(*print_, F.col("doc_id").alias("node")).join(labels, "node", "left")
