@@ -11,7 +11,7 @@ as built-in expressions, in batch or in a stream alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.measures import MEASURES, presence_flag
@@ -111,3 +111,37 @@ def latest_by_name(reports: DataFrame) -> DataFrame:
     return reports.groupBy("neighbourhood").agg(latest.alias("r")).select(
         "neighbourhood", *[F.col(f"r.{f}").alias(f) for f in MEASURES]
     )
+
+
+def latency_by_name(reports: DataFrame, offsets_in_block: int = 65_536) -> DataFrame:
+    """Per neighbourhood and year: reports, late ones, and the 99th percentile and maximum of their lag in hours.
+
+    A report's lag is how far its ts lies behind the greatest ts that came before it in its partition. Partitions are
+    few and long, so each is cut into blocks of offsets: the greatest ts of earlier blocks comes from one row a block.
+    """
+    block = F.floor(F.col("offset") / offsets_in_block).alias("block")
+    placed = reports.select("partition", block, "offset", "neighbourhood", "ts")
+    earlier = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("partition", "block").agg(F.max("ts").alias("top")).select(
+        "partition", "block", F.max("top").over(earlier).alias("before")
+    )
+    within = Window.partitionBy("partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest("before", F.max("ts").over(within))
+    # A difference of local times, which no time zone's clock changes can alter.
+    behind = newest - F.col("ts")
+    day, hour, minute, second = (F.extract(F.lit(part), behind) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    micros = (((day * 24 + hour) * 60 + minute) * 60).cast("long") * 1_000_000 + (second * 1_000_000).cast("long")
+    lag = F.greatest(F.coalesce(micros, F.lit(0)), F.lit(0))
+    lags = placed.join(blocks, ["partition", "block"]).select("neighbourhood", F.year("ts").alias("year"), lag.alias("lag"))
+    # Most reports are on time, so counting equal lags first leaves little to sort.
+    counts = lags.groupBy("neighbourhood", "year", "lag").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("neighbourhood", "year")
+    up_to = F.sum("n").over(group.orderBy("lag").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("up_to", up_to).withColumn("all", F.sum("n").over(group))
+    hours = lambda c: c / F.lit(3_600_000_000.0)
+    return ranked.groupBy("neighbourhood", "year").agg(
+        F.sum("n").alias("reports"),
+        F.sum(F.when(F.col("lag") > 0, F.col("n")).otherwise(0)).alias("late_reports"),
+        hours(F.min(F.when(100 * F.col("up_to") >= 99 * F.col("all"), F.col("lag")))).alias("p99_hours"),
+        hours(F.max("lag")).alias("max_hours"),
+    )

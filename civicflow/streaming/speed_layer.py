@@ -88,6 +88,11 @@ def unknown_report_names(spark: SparkSession, landed_dir: str) -> DataFrame:
     return per_name.join(bounded_broadcast(known), "neighbourhood", "left_anti")
 
 
+def report_latency(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """How many hours valid reports arrive behind newer ones, per neighbourhood and year, to size watermarks."""
+    return reports.latency_by_name(reports.valid_reports(_decoded(spark, landed_dir)))
+
+
 def _stream_paths(store: TableStore, job: str) -> str:
     return store.scratch(f"checkpoints/{job}")
 
