@@ -86,13 +86,14 @@ def encode_submissions(submissions: DataFrame) -> DataFrame:
     """Form submissions as report messages keyed by neighbourhood.
 
     Each flag is true for any present, non-empty field, whatever its text.
-    ``value`` is JSON of the name (left out when NULL) and the five flags.
+    ``value`` is JSON of the name (left out when NULL) and the five flags, ``ts`` the time of the submission.
     """
     flags = [presence_flag(f).alias(f) for f in MEASURES]
-    rows = submissions.select("submission_id", "neighbourhood", *flags)
+    rows = submissions.select("submission_id", F.col("submitted_at").alias("ts"), "neighbourhood", *flags)
     value = F.to_json(F.struct(*[F.col(f) for f in REPORT_FIELDS]))
     return rows.select(
         "submission_id",
+        "ts",
         F.col("neighbourhood").alias("key"),
         value.alias("value"),
         "neighbourhood",

@@ -97,6 +97,28 @@ def ingest_community_areas(spark: SparkSession, landed_dir: str) -> DataFrame:
     return ingest_export(spark, landed_dir, "community_areas")
 
 
+def load_exports(spark: SparkSession, exports_dir: str, store: TableStore, fmt: str = "csv") -> DataFrame:
+    """Load all eight exports as the portal delivers them into their typed base tables.
+
+    Returns the rows of the seven request tables in their common columns, repeats kept.
+    """
+    typed = {layout.name: ingest_export(spark, exports_dir, layout.name, store, fmt=fmt) for layout in ALL_LAYOUTS}
+    parts = []
+    for layout in (LAYOUTS["service_requests"], *HISTORICAL_FEEDS):
+        current = layout.name == "service_requests"
+        parts.append(typed[layout.name].select(
+            F.lit(layout.name).alias("source"),
+            F.col(layout.number_column).alias("request_number"),
+            F.col("sr_type" if current else "service_request_type").alias("request_type"),
+            "status",
+            F.col(layout.date_column).alias("created"),
+            F.col("closed_date" if current else "completion_date").alias("closed"),
+            F.col(layout.area_column).alias("area"),
+            "ward", "latitude", "longitude", "location",
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def ingest_quality_report(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Missing and unreadable values per typed column of the eight landed exports.
 

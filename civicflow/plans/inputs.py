@@ -22,8 +22,8 @@ class LandedInputs:
         self.fmt = fmt
 
     def text(self, name: str) -> DataFrame:
-        """Landed export ``name`` as text, bound to its declared names."""
-        return read_landed(self.spark, f"{self.base_dir}/{name}.{self.fmt}", LAYOUTS[name], self.fmt)
+        """Landed export ``name`` as text, bound to its declared names. Fields of a CSV export may hold line breaks."""
+        return read_landed(self.spark, f"{self.base_dir}/{name}.{self.fmt}", LAYOUTS[name], self.fmt, multi_line=True)
 
     def typed(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Landed export ``name`` typed by its declared layout (all columns, or only ``columns``)."""

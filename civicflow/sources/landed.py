@@ -30,12 +30,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def csv_scan(spark: SparkSession, path: str, layout: Layout, multi_line: bool = False) -> DataFrame:
     """Read a directory of CSV text bound by position to ``layout``'s names, all as strings.
 
-    Doubled quotes inside a quoted field are unescaped. Rows with too few
-    fields are padded with NULL and extra fields are dropped. ``multi_line``
-    keeps quoted newlines inside one record, at the cost of reading each file
-    in one task, so it is off by default.
+    Doubled quotes inside a quoted field are unescaped, and an empty field is
+    NULL, quoted or not. Rows with too few fields are padded with NULL and extra
+    fields are dropped. ``multi_line`` keeps quoted newlines inside one record,
+    at the cost of reading each file in one task, so it is off by default.
     """
-    return (
+    rows = (
         spark.read.schema(layout.text_schema)
         .option("header", True)
         .option("quote", '"')
@@ -44,6 +44,7 @@ def csv_scan(spark: SparkSession, path: str, layout: Layout, multi_line: bool =
         .option("multiLine", multi_line)
         .csv(path)
     )
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns])
 
 
 def bind_by_position(df: DataFrame, layout: Layout) -> DataFrame:

@@ -101,6 +101,9 @@ class TableStore:
     def keyed(self, name: str, key: list[str] | str) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), key, self.fmt)
 
+    def changes(self, name: str, key: str) -> ChangedRows:
+        return ChangedRows(self, name, key)
+
     def scratch(self, name: str) -> str:
         """A folder for checkpoints and intermediate output of job ``name``."""
         return f"{self.root}/_work/{name}"
@@ -180,3 +183,44 @@ class KeyedTable:
         commit = self.spark.createDataFrame([(gen,)], "generation int")
         commit.coalesce(1).write.mode("append").format(self.fmt).save(self.commits_path)
         return self.spark.read.format(self.fmt).load(target)
+
+
+class ChangedRows:
+    """A keyed table fed by a stream: each micro-batch adds only the rows that it changed.
+
+    A batch has a folder of its own, so a replay writes the same folder again. Readers take the newest row of each key.
+    Now and then :meth:`compact` merges what there is, and later reads skip the merged batches. Batch numbers are those
+    of one stream and its checkpoint; a stream that starts anew needs a new table.
+    """
+
+    def __init__(self, store: TableStore, name: str, key: str):
+        self.spark, self.key, self.fmt = store.spark, key, store.fmt
+        self.path = f"{store.path(name)}/changes"
+        self._merged = store.keyed(f"{name}/merged", key)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the changed rows of one micro-batch, each key once."""
+        rows.repartition(self.key).write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch={batch_id}")
+
+    def _newest(self) -> DataFrame | None:
+        try:
+            rows = self.spark.read.format(self.fmt).load(self.path).withColumn("batch", F.col("batch").cast("long"))
+        except AnalysisException:
+            return None
+        merged = self._merged.read()
+        if merged is not None:
+            done = merged.agg(F.max("batch")).first()[0]
+            rows = merged.unionByName(rows.where(F.col("batch") > F.lit(-1 if done is None else done)))
+        columns = [c for c in rows.columns if c != self.key]
+        return rows.groupBy(self.key).agg(F.max_by(F.struct(*columns), "batch").alias("row")).select(self.key, "row.*")
+
+    def read(self) -> DataFrame | None:
+        """The newest row of each key, or None before the first batch."""
+        rows = self._newest()
+        return None if rows is None else rows.drop("batch")
+
+    def compact(self) -> None:
+        """Merge all batches so far into one table. The merged folders stay until the operator expires them."""
+        rows = self._newest()
+        if rows is not None:
+            self._merged.replace(rows)

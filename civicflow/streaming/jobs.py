@@ -80,12 +80,7 @@ def start_rejects(messages: DataFrame, store: TableStore, checkpoint: str, trigg
 
 
 def _publisher(store: TableStore, table: str, key: str) -> Callable[[DataFrame, int], None]:
-    keyed = store.keyed(table, key)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        keyed.publish(batch)
-
-    return publish
+    return store.changes(table, key).write
 
 
 def start_latest_reports(messages: DataFrame, store: TableStore, checkpoint: str, trigger: Trigger) -> StreamingQuery:
@@ -147,8 +142,8 @@ def live_totals(counters: DataFrame, increments_table: DataFrame | None) -> Data
 
 
 def read_keyed(store: TableStore, table: str, key: str, schema: str) -> DataFrame:
-    """Latest generation of a keyed table, or an empty frame of ``schema`` before the first publish."""
-    rows = store.keyed(table, key).read()
+    """Newest rows of a table that a stream keeps, or an empty frame of ``schema`` before its first batch."""
+    rows = store.changes(table, key).read()
     return rows if rows is not None else store.spark.createDataFrame([], schema)
 
 

@@ -39,7 +39,7 @@ def write_to_topic(messages: DataFrame, store: TableStore, kafka: dict | None =
         messages.select("key", "value").write.format("kafka").options(**kafka).save()
     else:
         numbered = messages.select(
-            F.lit(0).alias("partition"), F.col("submission_id").alias("offset"), F.localtimestamp().alias("ts"), "key", "value"
+            F.lit(0).alias("partition"), F.col("submission_id").alias("offset"), "ts", "key", "value"
         )
         store.append(numbered, TOPIC_TABLE)
 
@@ -48,7 +48,7 @@ def publish_reports(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Turn form submissions into keyed JSON report messages and append them to the topic."""
     messages = reports.encode_submissions(LandedInputs(spark, landed_dir).submissions())
     write_to_topic(messages, store_for(spark, landed_dir))
-    return messages
+    return messages.drop("ts")
 
 
 def _decoded(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -102,14 +102,24 @@ def latest_reports_stream(spark: SparkSession, landed_dir: str) -> DataFrame:
 
     Rejected messages are quarantined by a companion stream into the rejects table.
     """
-    store = store_for(spark, landed_dir)
+    return run_latest_reports(spark, f"{landed_dir}/{MESSAGES_FILE}", store_for(spark, landed_dir))
+
+
+def speed_layer_build(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Publish the form submissions to a topic, stream the topic, and return each neighbourhood's latest report.
+
+    The topic, its tables and its checkpoints are kept apart from those of the landed messages.
+    """
+    store = TableStore(spark, store_for(spark, landed_dir).path("submitted"))
+    write_to_topic(reports.encode_submissions(LandedInputs(spark, landed_dir).submissions()), store)
+    return run_latest_reports(spark, store.path(TOPIC_TABLE), store)
+
+
+def run_latest_reports(spark: SparkSession, messages: str, store: TableStore) -> DataFrame:
+    """Run the reject and latest-report streams to the end of the messages at a path; return the latest reports."""
     started = [
-        jobs.start_rejects(
-            jobs.file_messages(spark, f"{landed_dir}/{MESSAGES_FILE}"), store, _stream_paths(store, "rejects"), RUN_TO_END
-        ),
-        jobs.start_latest_reports(
-            jobs.file_messages(spark, f"{landed_dir}/{MESSAGES_FILE}"), store, _stream_paths(store, "latest"), RUN_TO_END
-        ),
+        jobs.start_rejects(jobs.file_messages(spark, messages), store, _stream_paths(store, "rejects"), RUN_TO_END),
+        jobs.start_latest_reports(jobs.file_messages(spark, messages), store, _stream_paths(store, "latest"), RUN_TO_END),
     ]
     for query in started:
         query.awaitTermination()

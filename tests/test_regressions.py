@@ -13,6 +13,7 @@ from civicflow.functions.keys import compose_key
 from civicflow.operators import reports
 from civicflow.operators.chains import resolve_roots
 from civicflow.plans import analytics, batch
+from civicflow.plans.inputs import LandedInputs
 from civicflow.sources.layouts import ALL_LAYOUTS, MESSAGE_SCHEMA
 from civicflow.sources.tables import TableStore
 from civicflow.streaming import jobs, speed_layer
@@ -68,12 +69,12 @@ def test_publishing_keeps_old_keys_but_returns_the_new(spark, tmp_path):
 
 def test_published_submissions_can_be_streamed(spark, landed, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    sent = speed_layer.publish_reports(spark, landed)
+    sent = reports.encode_submissions(LandedInputs(spark, landed).submissions())
     for _ in range(2):  # publishing again repeats messages, it does not add any
         speed_layer.write_to_topic(sent, store)
     messages = jobs.file_messages(spark, store.path(speed_layer.TOPIC_TABLE))
     jobs.start_latest_reports(messages, store, str(tmp_path / "check"), {"availableNow": True}).awaitTermination()
-    latest = store.keyed(jobs.LATEST_TABLE, "neighbourhood").read()
+    latest = store.changes(jobs.LATEST_TABLE, "neighbourhood").read()
     assert latest.count() == sent.where("key != ''").select("key").distinct().count()
 
 

@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from civicflow.functions.measures import MEASURES
 from civicflow.operators import dimensions, reports
 from civicflow.plans.inputs import LandedInputs
 from civicflow.sources.tables import TableStore
-from civicflow.streaming import jobs
+from civicflow.streaming import jobs, speed_layer
 
-from table_helpers import as_bag, data_dir
+from table_helpers import as_bag, data_dir, duck_over
 
 RUN_TO_END = {"availableNow": True}
 
@@ -36,13 +37,13 @@ def land(src, dst, names):
 def run_latest(spark, folder, store, checkpoint):
     stream = jobs.file_messages(spark, folder, max_files_per_trigger=1)
     jobs.start_latest_reports(stream, store, checkpoint, RUN_TO_END).awaitTermination()
-    return store.keyed(jobs.LATEST_TABLE, "neighbourhood").read()
+    return store.changes(jobs.LATEST_TABLE, "neighbourhood").read()
 
 
 def run_increments(spark, folder, store, checkpoint, lookup):
     stream = jobs.file_messages(spark, folder, max_files_per_trigger=1)
     jobs.start_report_increments(stream, lookup, store, checkpoint, RUN_TO_END).awaitTermination()
-    return store.keyed(jobs.INCREMENTS_TABLE, "commarea_year").read()
+    return store.changes(jobs.INCREMENTS_TABLE, "commarea_year").read()
 
 
 def test_streams_match_batch_across_restart(spark, run_dir):
@@ -112,3 +113,28 @@ def test_late_message_does_not_replace_newer(spark):
     assert latest["SOUTH"].potholes is False
     assert latest["WEST"].rodents is False
     assert sorted(r.offset for r in reports.rejected_reports(decoded).collect()) == [3, 4, 5, 6]
+
+
+def test_a_batch_writes_only_what_it_changed(spark, run_dir):
+    table = TableStore(spark, os.path.join(run_dir, "changes_store")).changes("latest", "name")
+    assert table.read() is None
+    rows = lambda *values: spark.createDataFrame(list(values), "name string, n long")
+    table.write(rows(("a", 1), ("b", 1)), 0)
+    table.write(rows(("a", 2)), 1)
+    assert spark.read.parquet(f"{table.path}/batch=1").count() == 1
+    table.write(rows(("a", 2)), 1)  # a replay
+    assert as_bag(table.read().collect()) == [("a", 2), ("b", 1)]
+    table.compact()
+    table.write(rows(("b", 3)), 2)
+    assert as_bag(table.read().collect()) == [("a", 2), ("b", 3)]
+    table.compact()
+    assert as_bag(table.read().collect()) == [("a", 2), ("b", 3)]
+
+
+def test_submissions_reach_the_latest_reports(spark):
+    folder = data_dir("sf0.001")
+    flags = ", ".join(f"arg_max(coalesce({m}, '') != '', (submitted_at, submission_id))" for m in MEASURES)
+    expected = duck_over(folder).sql(f"SELECT neighbourhood, {flags} FROM report_submissions WHERE neighbourhood != '' GROUP BY 1")
+    expected = as_bag(expected.fetchall())
+    assert as_bag(speed_layer.speed_layer_build(spark, folder).collect()) == expected
+    assert as_bag(speed_layer.speed_layer_build(spark, folder).collect()) == expected
