@@ -117,14 +117,14 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     A line goes if an equal one, or one that differs by one inserted, deleted or replaced word, stands earlier: in a
     document with a smaller doc_id, or higher up in its own. Lines of fewer than ``min_words`` words stay.
     """
-    places = staged(_lines(docs, min_words).select("doc_id", "line_no", "line_hash"))
     # Two bytes stand for a word; they are compared only where all other words agree.
     codes = F.transform("words", lambda w: F.shiftright(F.xxhash64(w), 48).cast("short"))
-    coded = _lines(docs, min_words).select("line_hash", F.struct("doc_id", "line_no").alias("place"), codes.alias("codes"))
-    distinct = staged(coded.groupBy("line_hash").agg(F.min("place").alias("first"), F.first("codes").alias("codes"), F.count("*").alias("n")))
+    lines = staged(_lines(docs, min_words).select("doc_id", "line_no", "line_hash", codes.alias("codes")))
+    place = F.struct("doc_id", "line_no")
+    distinct = staged(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.first("codes").alias("codes"), F.count("*").alias("n")))
     edited = staged(_edited(distinct)).withColumn("edited", F.lit(True))
     judged = distinct.select("line_hash", "first", "n").join(edited, "line_hash", "left").filter("n > 1 or edited")
-    later = places.join(judged, "line_hash").filter(F.col("edited") | (F.struct("doc_id", "line_no") > F.col("first")))
+    later = lines.select("doc_id", "line_no", "line_hash").join(judged, "line_hash").filter(F.col("edited") | (place > F.col("first")))
     return later.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
 
 
