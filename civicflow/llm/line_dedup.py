@@ -44,30 +44,30 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     return worded.withColumn("line_hash", F.xxhash64("words"))
 
 
-def _halves(codes: Column) -> Column:
+def _halves(line: Column) -> Column:
     """Hashes of a line's first and last half; of even lines also the halves of the next shorter line.
 
     Two lines at most one word apart in length thus have halves of a common length.
     """
-    n = F.size(codes)
+    n = F.size(line)
 
     def both(half: Column) -> list[Column]:
         return [
-            F.struct(F.xxhash64(half, F.lit(0), F.slice(codes, 1, half)).alias("key"), half.alias("start"), n.alias("end")),
-            F.struct(F.xxhash64(half, F.lit(1), F.slice(codes, n - half + 1, half)).alias("key"), F.lit(0).alias("start"), (n - half).alias("end")),
+            F.struct(F.xxhash64(half, F.lit(0), F.slice(line, 1, half)).alias("key"), half.alias("start"), n.alias("end")),
+            F.struct(F.xxhash64(half, F.lit(1), F.slice(line, n - half + 1, half)).alias("key"), F.lit(0).alias("start"), (n - half).alias("end")),
         ]
 
     half = F.floor(n / 2).cast("int")
     return F.when(n % 2 == 1, F.array(*both(half))).otherwise(F.array(*both(half), *both(half - 1)))
 
 
-def _variants(codes: Column, start: Column, end: Column) -> Column:
+def _variants(line: Column, start: Column, end: Column) -> Column:
     """The whole line (gap -1) and the line without each word from ``start`` to before ``end``, as hashes.
 
     A word counts with its place, so the hash without one word combines a prefix with a suffix moved by one.
     """
-    here = F.transform(codes, lambda c, i: F.xxhash64(c, i))
-    moved = F.transform(codes, lambda c, i: F.xxhash64(c, i - 1))
+    here = F.transform(line, lambda w, i: F.xxhash64(w, i))
+    moved = F.transform(line, lambda w, i: F.xxhash64(w, i - 1))
 
     def build(left: Column, right: Column) -> Column:
         cut = F.transform(F.sequence(start, end - 1), lambda i: F.struct(
@@ -79,11 +79,11 @@ def _variants(codes: Column, start: Column, end: Column) -> Column:
 
 def _edited(distinct: DataFrame) -> DataFrame:
     """Hashes of the lines that have an earlier line one word apart."""
-    keyed = distinct.select("line_hash", F.explode(_halves(F.col("codes"))).alias("half")).select("line_hash", "half.*")
+    keyed = distinct.select("line_hash", F.explode(_halves(F.col("words"))).alias("half")).select("line_hash", "half.*")
     common = keyed.groupBy("key").agg(F.min("line_hash").alias("x"), F.max("line_hash").alias("y")).filter("x != y").select("key")
     near = keyed.join(common, "key", "left_semi").groupBy("line_hash").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     near = staged(distinct.join(near, "line_hash"))
-    cut = staged(near.select("line_hash", "first", F.explode(_variants(F.col("codes"), F.col("start"), F.col("end"))).alias("v")).select("line_hash", "first", "v.*"))
+    cut = staged(near.select("line_hash", "first", F.explode(_variants(F.col("words"), F.col("start"), F.col("end"))).alias("v")).select("line_hash", "first", "v.*"))
     line = F.struct("first", "line_hash")
     by_gap = cut.groupBy("variant", "gap").agg(F.min(line).alias("one"))
     by_variant = by_gap.groupBy(F.col("variant").alias("of")).agg(
@@ -94,10 +94,22 @@ def _edited(distinct: DataFrame) -> DataFrame:
         "variant", "gap", F.when(F.col("gap") < 0, F.col("cut")).otherwise(F.least("one", "whole")).alias("earlier")
     )
     found = cut.join(earliest, ["variant", "gap"]).filter(F.col("earlier.first") < F.col("first"))
-    pairs = found.groupBy("line_hash").agg(F.min(F.struct("earlier", "gap")).alias("e")).select("line_hash", F.col("e.earlier.line_hash").alias("other"), "e.gap")
-    own = near.select("line_hash", F.col("codes").alias("a"))
-    pairs = pairs.join(own, "line_hash").join(own.select(F.col("line_hash").alias("other"), F.col("a").alias("b")), "other")
-    return pairs.filter(_one_word_apart(F.col("a"), F.col("b"))).select("line_hash")
+    pairs = found.groupBy("line_hash").agg(F.min("earlier").alias("e")).select("line_hash", F.col("e.line_hash").alias("other"))
+    checked = staged(_compared(pairs, near))
+    right, wrong = checked.filter("near").select("line_hash"), checked.filter("not near").select("line_hash")
+    if wrong.isEmpty():
+        return right
+    # Different words had equal hashes: these few lines are compared with every earlier one that shares a variant.
+    others = cut.select("variant", F.col("line_hash").alias("other"), F.col("first").alias("before"), F.col("gap").alias("other_gap"))
+    shared = cut.join(wrong, "line_hash", "left_semi").join(others, "variant").filter("before < first and (gap = other_gap or least(gap, other_gap) < 0)")
+    return right.union(_compared(shared.select("line_hash", "other").distinct(), near).filter("near").select("line_hash").distinct())
+
+
+def _compared(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per pair: line_hash and ``near``, whether the words of its two lines are at most one edit apart."""
+    own = lines.select("line_hash", F.col("words").alias("a"))
+    both = pairs.join(own, "line_hash").join(own.select(F.col("line_hash").alias("other"), F.col("a").alias("b")), "other")
+    return both.select("line_hash", _one_word_apart(F.col("a"), F.col("b")).alias("near"))
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -117,11 +129,9 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     A line goes if an equal one, or one that differs by one inserted, deleted or replaced word, stands earlier: in a
     document with a smaller doc_id, or higher up in its own. Lines of fewer than ``min_words`` words stay.
     """
-    # Two bytes stand for a word; they are compared only where all other words agree.
-    codes = F.transform("words", lambda w: F.shiftright(F.xxhash64(w), 48).cast("short"))
-    lines = staged(_lines(docs, min_words).select("doc_id", "line_no", "line_hash", codes.alias("codes")))
+    lines = staged(_lines(docs, min_words))
     place = F.struct("doc_id", "line_no")
-    distinct = staged(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.first("codes").alias("codes"), F.count("*").alias("n")))
+    distinct = staged(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.first("words").alias("words"), F.count("*").alias("n")))
     edited = staged(_edited(distinct)).withColumn("edited", F.lit(True))
     judged = distinct.select("line_hash", "first", "n").join(edited, "line_hash", "left").filter("n > 1 or edited")
     later = lines.select("doc_id", "line_no", "line_hash").join(judged, "line_hash").filter(F.col("edited") | (place > F.col("first")))
