@@ -8,6 +8,8 @@ weighted norm of what is left afterwards is least, and in a new one only if none
 from __future__ import annotations
 
 import zlib
+from array import array
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,39 +19,95 @@ from pyspark.sql import DataFrame
 
 from civicflow.llm.token_ids import tokenizer_at
 
-# Pieces sorted together, and sequences kept open; both bound a task's memory and work, not what gets packed.
+# Pieces sorted together; this bounds a task's memory, not what gets packed.
 _SORTED_AT_ONCE = 16_384
-_MOST_OPEN = 4_096
 
 
 class OpenSequences:
-    """The sequences of one task that still have room."""
+    """Every sequence of one task that still has room, those with equal room together.
+
+    A row stands for all sequences with the same room for tokens and documents. The best of a row has the least room
+    for attention that suffices, so work grows with the rows and not with the sequences.
+    """
 
     def __init__(self, limits: tuple[int, int, int], weights: tuple[float, float, float], first_id: int):
-        self._limits, self._scale = np.array(limits, np.int64), np.sqrt(weights) / np.array(limits, float)
-        self._room, self._ids, self._next = np.empty((0, 3), np.int64), np.empty(0, np.int64), first_id
+        self._limits, self._scale, self._next = limits, [w / limit**2 for w, limit in zip(weights, limits)], first_id
+        # Per row: room for tokens, for documents, and the least and most room for attention.
+        self._rows = np.zeros((4, 64), np.int64)
+        self._keys: list[tuple[int, int]] = []
+        self._at: dict[tuple[int, int], int] = {}
+        self._attention: dict[tuple[int, int], list[int]] = {}
+        self._ids: dict[tuple[int, int, int], array] = {}
 
     def place(self, length: int) -> tuple[int, int]:
         """The sequence that takes a piece, and the piece's offset there."""
-        need = np.array([length, 1, length * length])
-        left = self._room - need
-        fits = np.flatnonzero((left >= 0).all(axis=1))
-        if len(fits):
-            at = fits[(np.square(left[fits] * self._scale)).sum(axis=1).argmin()]
-            offset = self._limits[0] - self._room[at, 0]
-            self._room[at] = left[at]
-            found = int(self._ids[at])
-            if not left[at].all():
-                self._room, self._ids = np.delete(self._room, at, 0), np.delete(self._ids, at)
-            return found, int(offset)
-        found, self._next = self._next, self._next + 1
-        if (self._limits > need).all():
-            if len(self._ids) >= _MOST_OPEN:  # the fullest is given up
-                least = self._room[:, 0].argmin()
-                self._room, self._ids = np.delete(self._room, least, 0), np.delete(self._ids, least)
-            self._room = np.vstack([self._room, self._limits - need])
-            self._ids = np.append(self._ids, found)
-        return found, 0
+        room = self._best(length)
+        if room is None:
+            room, found, self._next = self._limits, self._next, self._next + 1
+        else:
+            found = self._take(room)
+        left = (room[0] - length, room[1] - 1, room[2] - length * length)
+        if all(left):
+            self._put(left, found)
+        return found, self._limits[0] - room[0]
+
+    def _best(self, length: int) -> tuple[int, int, int] | None:
+        """The room of the open sequences that a piece fits best, None if it fits none."""
+        tokens, documents, least, most = self._rows[:, : len(self._keys)]
+        fits = np.flatnonzero((tokens >= length) & (most >= length * length))
+        if not len(fits):
+            return None
+
+        def norm(t, d, a):
+            t, d, a = t - length, d - 1, a - length * length
+            return self._scale[0] * t * t + self._scale[1] * d * d + self._scale[2] * a * a
+
+        # A row's norm is at least that of its least room for attention, and is worked out only if it may be the best.
+        norms = norm(tokens[fits], documents[fits], np.maximum(least[fits], length * length))
+        while True:
+            at = int(norms.argmin())
+            key = self._keys[fits[at]]
+            rooms = self._attention[key]
+            room = (*key, rooms[bisect_left(rooms, length * length)])
+            exact = norm(*room)
+            if exact <= norms[at]:
+                return room
+            norms[at] = exact
+
+    def _put(self, room: tuple[int, int, int], sequence: int) -> None:
+        if room in self._ids:
+            self._ids[room].append(sequence)
+            return
+        self._ids[room] = array("q", [sequence])
+        key = room[:2]
+        if key not in self._at:
+            if len(self._keys) == self._rows.shape[1]:
+                self._rows = np.hstack([self._rows, np.zeros_like(self._rows)])
+            self._at[key], self._attention[key] = len(self._keys), []
+            self._keys.append(key)
+        insort(self._attention[key], room[2])
+        self._show(key)
+
+    def _take(self, room: tuple[int, int, int]) -> int:
+        sequence = self._ids[room].pop()
+        if self._ids[room]:
+            return sequence
+        del self._ids[room]
+        key = room[:2]
+        rooms = self._attention[key]
+        del rooms[bisect_left(rooms, room[2])]
+        if rooms:
+            self._show(key)
+        else:  # the last row takes the place of the empty one
+            at, last = self._at.pop(key), self._keys.pop()
+            del self._attention[key]
+            if last != key:
+                self._keys[at], self._at[last] = last, at
+                self._show(last)
+        return sequence
+
+    def _show(self, key: tuple[int, int]) -> None:
+        self._rows[:, self._at[key]] = (*key, self._attention[key][0], self._attention[key][-1])
 
 
 def pack_documents(
