@@ -1,4 +1,7 @@
-"""Removing lines that stand earlier in the corpus, word for word or with one word edited.
+"""Removing lines and passages that stand earlier in the corpus, word for word or with one word edited.
+
+Long lines are compared as a whole and in pieces of a sentence or a few, so that a passage is also found within other
+text, or with an edit here and there. Pieces end where their own words say so, and thus alike wherever a passage stands.
 
 Lines at most one word apart share a variant: what is left when one word is deleted. Written out for every line, the
 variants would outweigh the corpus. An edit leaves one half of a line untouched, though, so only lines that share a half
@@ -16,6 +19,17 @@ from civicflow.sources.staging import staged
 from civicflow.llm.text import bind, words
 
 _CHUNK = 256
+# Lines of more words are also compared in pieces.
+_LONG = 50
+# A piece: at least 8 words, up to one that ends a sentence; from the 24th on also up to one that ends a clause or repeats
+# its first letter, which is as good as random but the same everywhere. At least 8 words must follow.
+_ENDS = r"[.!?\u2026\u3002][\"'\u201d\u2019)\]]*+(?!\S)"
+_PIECE = (
+    r"\G\s*+(?:\S++\s++){7}"
+    rf"(?:(?!\S*?{_ENDS})\S++\s++){{0,16}}+"
+    rf"(?:(?!\S*?{_ENDS}|\S*[,;:](?!\S)|(\S)\S*\1)\S++\s++){{0,100}}+"
+    r"\S++\s++(?=(?:\S++\s++){7}\S)"
+)
 
 
 def _running_xor(hashes: Column) -> Column:
@@ -37,11 +51,21 @@ def _running_xor(hashes: Column) -> Column:
     return bind(parts, joined)
 
 
+def _pieces(line: Column) -> Column:
+    """A line's pieces in order, which make up the whole line."""
+    return F.split(F.regexp_replace(line, _PIECE, "$0\n"), "\n")
+
+
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines long enough to compare, with their place and a hash of their words."""
+    """Lines and pieces long enough to compare, with their place and a hash of their words. Piece 0 is the whole line."""
     numbered = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = numbered.select("doc_id", "line_no", words(F.col("line")).alias("words")).filter(F.size("words") >= min_words)
-    return worded.withColumn("line_hash", F.xxhash64("words"))
+    worded = numbered.withColumn("words", words(F.col("line"))).filter(F.size("words") >= min_words)
+    pieces = F.when(F.size("words") > _LONG, F.transform(_pieces(F.col("line")), words)).otherwise(F.array())
+    # A line of one piece has no others.
+    every = bind(pieces, lambda p: F.concat(F.array("words"), F.when(F.size(p) > 1, p).otherwise(F.array())))
+    units = worded.select("doc_id", "line_no", F.posexplode(every).alias("piece", "words")).filter(F.size("words") >= min_words)
+    # One string takes far less room than its words as an array.
+    return units.select("doc_id", "line_no", "piece", F.xxhash64("words").alias("line_hash"), F.array_join("words", " ").alias("line"))
 
 
 def _halves(line: Column) -> Column:
@@ -79,11 +103,11 @@ def _variants(line: Column, start: Column, end: Column) -> Column:
 
 def _edited(distinct: DataFrame) -> DataFrame:
     """Hashes of the lines that have an earlier line one word apart."""
-    keyed = distinct.select("line_hash", F.explode(_halves(F.col("words"))).alias("half")).select("line_hash", "half.*")
+    keyed = distinct.select("line_hash", F.explode(bind(F.split("line", " "), _halves)).alias("half")).select("line_hash", "half.*")
     common = keyed.groupBy("key").agg(F.min("line_hash").alias("x"), F.max("line_hash").alias("y")).filter("x != y").select("key")
     near = keyed.join(common, "key", "left_semi").groupBy("line_hash").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     near = staged(distinct.join(near, "line_hash"))
-    cut = staged(near.select("line_hash", "first", F.explode(_variants(F.col("words"), F.col("start"), F.col("end"))).alias("v")).select("line_hash", "first", "v.*"))
+    cut = staged(near.select("line_hash", "first", F.explode(bind(F.split("line", " "), lambda w: _variants(w, F.col("start"), F.col("end")))).alias("v")).select("line_hash", "first", "v.*"))
     line = F.struct("first", "line_hash")
     by_gap = cut.groupBy("variant", "gap").agg(F.min(line).alias("one"))
     by_variant = by_gap.groupBy(F.col("variant").alias("of")).agg(
@@ -107,9 +131,9 @@ def _edited(distinct: DataFrame) -> DataFrame:
 
 def _compared(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Per pair: line_hash and ``near``, whether the words of its two lines are at most one edit apart."""
-    own = lines.select("line_hash", F.col("words").alias("a"))
+    own = lines.select("line_hash", F.col("line").alias("a"))
     both = pairs.join(own, "line_hash").join(own.select(F.col("line_hash").alias("other"), F.col("a").alias("b")), "other")
-    return both.select("line_hash", _one_word_apart(F.col("a"), F.col("b")).alias("near"))
+    return both.select("line_hash", bind(F.split("a", " "), lambda a: bind(F.split("b", " "), lambda b: _one_word_apart(a, b))).alias("near"))
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -124,29 +148,52 @@ def _one_word_apart(a: Column, b: Column) -> Column:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """Per document with lines to remove: doc_id and ``removed``, their numbers from 0.
+    """Per document with text to remove: doc_id and ``removed``, a sorted array of ``line_no`` (from 0) and ``pieces``.
 
     A line goes if an equal one, or one that differs by one inserted, deleted or replaced word, stands earlier: in a
-    document with a smaller doc_id, or higher up in its own. Lines of fewer than ``min_words`` words stay.
+    document with a smaller doc_id, or higher up in its own. So do pieces of long lines. ``pieces`` lists their numbers
+    from 1, or is [0] for a whole line. Lines of fewer than ``min_words`` words stay.
     """
     lines = staged(_lines(docs, min_words))
-    place = F.struct("doc_id", "line_no")
-    distinct = staged(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.first("words").alias("words"), F.count("*").alias("n")))
+    place = F.struct("doc_id", "line_no", "piece")
+    distinct = staged(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.first("line").alias("line"), F.count("*").alias("n")))
     edited = staged(_edited(distinct)).withColumn("edited", F.lit(True))
     judged = distinct.select("line_hash", "first", "n").join(edited, "line_hash", "left").filter("n > 1 or edited")
-    later = lines.select("doc_id", "line_no", "line_hash").join(judged, "line_hash").filter(F.col("edited") | (place > F.col("first")))
-    return later.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
+    later = lines.select("doc_id", "line_no", "piece", "line_hash").join(judged, "line_hash").filter(F.col("edited") | (place > F.col("first")))
+    by_line = later.groupBy("doc_id", "line_no").agg(F.collect_set("piece").alias("pieces"))
+    by_line = by_line.withColumn("pieces", F.when(F.array_contains("pieces", 0), F.array(F.lit(0))).otherwise(F.col("pieces")))
+    return by_line.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line_no", "pieces"))).alias("removed"))
+
+
+def _without(text: Column, removed: Column) -> Column:
+    """A text without the lines and pieces in ``removed``; a line that loses all its pieces goes as a whole."""
+
+    def shorter(line: Column, gone: Column) -> Column:
+        kept = lambda pieces: F.transform(F.array_except(F.sequence(F.lit(1), F.size(pieces)), gone), lambda i: F.get(pieces, i - 1))
+        left = bind(_pieces(line), kept)
+        return bind(left, lambda x: F.when(F.size(x) > 0, F.array(F.rtrim(F.array_join(x, "")))).otherwise(F.array().cast("array<string>")))
+
+    def build(lines: Column) -> Column:
+        # Before each changed line, and after the last, the lines in between stay as they are.
+        def span(i: Column) -> Column:
+            start = F.coalesce(F.when(i > 0, F.get(removed, i - 1)["line_no"] + 1), F.lit(0))
+            end = F.coalesce(F.get(removed, i)["line_no"], F.size(lines))
+            gone = F.get(removed, i)["pieces"]
+            changed = F.when(gone.isNull() | F.array_contains(gone, 0), F.array().cast("array<string>")).otherwise(shorter(F.get(lines, end), gone))
+            return F.concat(F.slice(lines, start + 1, end - start), changed)
+
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), span)), "\n")
+
+    return bind(F.split(text, "\n"), build)
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
-    """``docs`` with its own columns, its texts without the lines that :func:`repeated_lines` finds.
+    """``docs`` with its own columns, its texts without the lines and pieces that :func:`repeated_lines` finds.
 
     Every document stays, if need be with an empty text. NULL texts and rows without a doc_id are left as they are;
     rows that repeat a doc_id lose the same lines.
     """
     removed = repeated_lines(docs, min_words).select(F.col("doc_id").alias("__of"), F.col("removed").alias("__removed"))
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__removed"))
-    text = bind(lines, lambda x: F.array_join(F.transform(kept, lambda i: F.get(x, i)), "\n"))
     joined = docs.join(removed, docs["doc_id"] == removed["__of"], "left")
-    return joined.withColumn("text", F.when(F.col("__removed").isNull(), F.col("text")).otherwise(text)).select(*[f"`{c}`" for c in docs.columns])
+    text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("__removed")))
+    return joined.withColumn("text", text).select(*[f"`{c}`" for c in docs.columns])
