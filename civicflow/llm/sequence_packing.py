@@ -7,6 +7,7 @@ weighted norm of what is left afterwards is least, and in a new one only if none
 
 from __future__ import annotations
 
+import math
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -122,13 +123,12 @@ def pack_documents(
     """Pack every whole document (its ids and ``end_id``) into sequences of at most ``length`` tokens.
 
     Returns per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset. Only documents longer than a
-    sequence are cut, and then only their first piece is shorter than a sequence. Each task packs the documents that
+    sequence, or than ``max_attention`` allows, are cut, and then only their first piece is shorter than that. Each task packs the documents that
     it reads, so nothing is shuffled and no sequence is shared; a task leaves at most a few sequences part-filled.
     A NULL or empty text is its end id alone. Repeated rows are packed each time. The other columns are not read.
     """
     limits = (length, max_documents or length, max_attention or length * length)
-    if limits[2] < length * length:
-        raise ValueError("max_attention must allow one piece of full length")
+    longest = min(length, math.isqrt(limits[2]))
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = tokenizer_at(tokenizer_file)
@@ -146,7 +146,7 @@ def pack_documents(
             for doc_id, text in zip(frame["doc_id"].astype("Int64"), frame["text"]):
                 packed = tokenizer.encode(text) if text else b""
                 ids = np.concatenate((np.frombuffer(packed, tokenizer.dtype).astype("<u4"), end))
-                cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
+                cuts = [0, *range(len(ids) % longest or longest, len(ids) + 1, longest)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     waiting.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes())))
                 if len(waiting) >= _SORTED_AT_ONCE:
