@@ -6,8 +6,10 @@ import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicflow.llm import host_reputation, host_rules, language_vectors, line_dedup, near_duplicates, perplexity, projection_forest, sequence_packing, source_mixing, token_store
+from civicflow.llm import host_reputation, host_rules, importance_resampling, language_vectors, line_dedup, near_duplicates
+from civicflow.llm import perplexity, projection_forest, repeated_passages, sequence_packing, source_mixing, token_store
 from civicflow.sources.staging import shared_folder
 
 # Folder of the public tokenizers' files.
@@ -80,3 +82,18 @@ def documents_by_perplexity(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding."""
     return projection_forest.nearest_vectors(_table(spark, folder, "embeddings"))
+
+
+def passages_told_apart(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without any 200 bytes that stand elsewhere too."""
+    found = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), length=200, keep_first=False)
+    left = F.length("kept").cast("long")
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - left).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they read like the benchmark's texts."""
+    return importance_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
