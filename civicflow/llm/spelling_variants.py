@@ -77,7 +77,10 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` has each word once; words of fewer than four letters have no two separate pivots and are left out.
     """
     keys = staged(_keys(words.filter(F.length("word") > _PREFIX)))
-    looked_up = keys.filter("pivot").select("key", "word").join(keys.select("key", F.col("word").alias("other")), "key")
+    size = F.length("word")
+    # Near words differ by at most one in length.
+    sizes = F.explode(F.array(size - 1, size, size + 1)).alias("size")
+    looked_up = keys.filter("pivot").select("key", "word", sizes).join(keys.select("key", F.col("word").alias("other"), size.alias("size")), ["key", "size"])
     near = looked_up.filter((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)).select("word", "other")
     return near.unionByName(near.select(F.col("other").alias("word"), F.col("word").alias("other"))).distinct()
 
