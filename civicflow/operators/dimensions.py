@@ -1,8 +1,7 @@
 """The area dimension, the name lookup, and census sums.
 
-The area dimension is reference data of fixed size (the city's community
-areas), so it is the one input joined by broadcast; every other join here is
-between aggregates whose size is bounded by the number of area codes.
+Every join here is between aggregates whose size is bounded by the number of
+area codes. Spark chooses how to join them by their size at run time.
 """
 
 from __future__ import annotations
@@ -13,22 +12,6 @@ from pyspark.sql import functions as F
 from civicflow.functions.keys import pad_code
 from civicflow.functions.measures import exact_ratio, mask_sentinel, per_capita
 
-# Upper bound on dimension rows that may be broadcast. Area codes are tinyint,
-# so a well-formed dimension has at most a few hundred rows.
-DIMENSION_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned unmarked and Spark picks a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def named_codes(areas: DataFrame) -> DataFrame:
     """(community, area) pairs of the typed dimension with neither part NULL."""
     return areas.where(F.col("community").isNotNull() & F.col("area_number").isNotNull()).select(
@@ -83,7 +66,7 @@ def income_by_area(census: DataFrame, areas: DataFrame, scale: int = 0) -> DataF
     dims = areas.where(F.col("area_number").isNotNull()).select(
         F.col("community").alias("community_name"), F.col("area_number").cast("bigint").alias("dim_area")
     )
-    joined = sums.join(bounded_broadcast(dims), sums["commarea"] == dims["dim_area"], "inner")
+    joined = sums.join(dims, sums["commarea"] == dims["dim_area"], "inner")
     return joined.select(
         "community_name",
         "commarea",

@@ -101,17 +101,17 @@ def encode_submissions(submissions: DataFrame) -> DataFrame:
     )
 
 
-def latest_by_name(reports: DataFrame) -> DataFrame:
+def latest_by_name(reports: DataFrame, with_place: bool = False) -> DataFrame:
     """Per neighbourhood, the flags of its latest report by (ts, partition, offset).
 
     The whole row is replaced, so a false flag overwrites a true one. Works
     as a streaming aggregation in update mode: state is one row per name.
+    ``with_place`` keeps the report's ts, partition and offset.
     """
-    order = F.struct("ts", "partition", "offset")
-    latest = F.max_by(F.struct(*MEASURES), order)
-    return reports.groupBy("neighbourhood").agg(latest.alias("r")).select(
-        "neighbourhood", *[F.col(f"r.{f}").alias(f) for f in MEASURES]
-    )
+    order = ["ts", "partition", "offset"]
+    fields = [*MEASURES, *order] if with_place else MEASURES
+    latest = F.max_by(F.struct(*fields), F.struct(*order))
+    return reports.groupBy("neighbourhood").agg(latest.alias("r")).select("neighbourhood", "r.*")
 
 
 def latency_by_name(reports: DataFrame, offsets_in_block: int = 65_536) -> DataFrame:

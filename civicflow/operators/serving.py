@@ -12,6 +12,8 @@ wide-column store exposes; the helpers convert both ways.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,23 @@ from civicflow.functions.measures import MEASURES
 CELL_FAMILY = "request"
 
 
-def merge_keyed(stored: DataFrame | None, updates: DataFrame, key: list[str] | str) -> DataFrame:
-    """Upsert: stored rows whose key has no update, plus the updates, which hold each key once.
+def merge_keyed(
+    stored: DataFrame | None, updates: DataFrame, key: list[str] | str, newest_by: list[str] | None = None,
+    before: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Upsert: stored rows whose key has no update, plus the updates.
 
-    Both inputs are read once and grouped together. Idempotent, and independent of row order in either input.
+    Both inputs are read once and grouped together. Idempotent, and independent of row order in either input. With
+    ``newest_by`` the row of a key that is greatest in these columns stays, NULL being least; between equals, an update.
+    Without it ``updates`` must hold each key once. ``before`` is applied to the rows of both before they are grouped.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if stored is None:
-        return updates
+        stored = updates.limit(0)
     rest = F.struct(*[c for c in stored.columns if c not in keys]).alias("row")
-    both = stored.select(*keys, rest, F.lit(0).alias("new")).unionByName(updates.select(*keys, rest, F.lit(1).alias("new")))
-    newest = both.groupBy(*keys).agg(F.max_by("row", "new").alias("row"))
+    age = lambda new: F.struct(*(newest_by or []), F.lit(new).alias("new")).alias("age")
+    both = stored.select(*keys, rest, age(0)).unionByName(updates.select(*keys, rest, age(1)))
+    newest = before(both).groupBy(*keys).agg(F.max_by("row", "age").alias("row"))
     return newest.select(*[c if c in keys else F.col("row")[c].alias(c) for c in stored.columns])
 
 

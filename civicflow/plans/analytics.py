@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from civicflow.functions.keys import key_code, key_year, plain_code
 from civicflow.functions.measures import MEASURES
 from civicflow.functions.parsing import read_flag, read_timestamp, year_of
-from civicflow.operators import chains, dimensions, versions
+from civicflow.operators import chains, dimensions
 from civicflow.plans.batch import yearly_counts_frame
 from civicflow.plans.inputs import LandedInputs
 from civicflow.sources.layouts import HISTORICAL_FEEDS
-from civicflow.sources.tables import store_for
+from civicflow.sources.tables import KeyedTable, TableStore, store_for
 
 # Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -151,12 +151,22 @@ def forecast_yearly_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
 def current_requests_latest_version(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Latest version of each current-system request, merged into the stored latest table.
 
-    A newer version replaces the stored row, an older one is ignored; the
-    merged table is written as the next generation of the stored table.
+    A newer version replaces the stored row, an older one is ignored. The table
+    is made for lookups of single requests: see :func:`request_by_number`.
     """
-    table = store_for(spark, landed_dir).keyed("current_requests_latest", "sr_number")
-    incoming = LandedInputs(spark, landed_dir).current()
-    return table.replace(versions.merge_versions(table.read(), incoming))
+    table = latest_requests(store_for(spark, landed_dir))
+    table.merge(LandedInputs(spark, landed_dir).current(), newest_by=["last_modified_date"])
+    return table.read()
+
+
+def latest_requests(store: TableStore) -> KeyedTable:
+    """The stored table of the latest version of each current-system request."""
+    return store.keyed("current_requests_latest", "sr_number", buckets=32, bloom=True)
+
+
+def request_by_number(spark: SparkSession, landed_dir: str, sr_number: str) -> DataFrame:
+    """One request from the stored table of latest versions, read from one bucket; no row if there is none."""
+    return latest_requests(store_for(spark, landed_dir)).lookup(sr_number)
 
 
 def duplicate_chains(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from civicflow.operators import dimensions, tallies
 from civicflow.operators.quality import quality_counts
 from civicflow.plans.inputs import LandedInputs
 from civicflow.sources.layouts import ALL_LAYOUTS, HISTORICAL_FEEDS, LAYOUTS
-from civicflow.sources.tables import TableStore, store_for
+from civicflow.sources.tables import KeyedTable, TableStore, store_for
 
 YEARLY_COLUMNS = ["commarea_year", *MEASURES]
 # Columns of the area dimension that lookups read.
@@ -196,14 +196,19 @@ def yearly_counts_frame(spark: SparkSession, landed_dir: str, how: str = "inner"
     return tallies.by_key(tallies.combined_counts(_tallies(spark, landed_dir), how))
 
 
+def yearly_table(store: TableStore, name: str = "serving/yearly_counts") -> KeyedTable:
+    """A published table with one row per ``AA_YYYY``."""
+    return store.keyed(name, "commarea_year")
+
+
 def yearly_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Flagship: yearly counts per area across both systems, published as a keyed table.
 
     Publishing replaces the stored row of each key and keeps other stored
-    keys. Returns the published table.
+    keys. Returns the published rows.
     """
     rows = yearly_counts_frame(spark, landed_dir)
-    return store_for(spark, landed_dir).keyed("serving/yearly_counts", "commarea_year").publish(rows)
+    return yearly_table(store_for(spark, landed_dir)).publish(rows)
 
 
 def yearly_counts_outer(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -218,7 +223,7 @@ def yearly_counters(spark: SparkSession, landed_dir: str) -> DataFrame:
     rebuild here never erases them.
     """
     rows = yearly_counts_frame(spark, landed_dir)
-    return store_for(spark, landed_dir).keyed("serving/yearly_counters", "commarea_year").publish(rows)
+    return yearly_table(store_for(spark, landed_dir), "serving/yearly_counters").publish(rows)
 
 
 # ---------------------------------------------------------------- dimensions
@@ -347,8 +352,8 @@ def build_batch_layer(
                 names.historical,
                 sort_by=["commarea", "year"],
             ),
-            "yearly": lambda: store.keyed(names.yearly, "commarea_year").publish(yearly),
-            "counters": lambda: store.keyed(names.counters, "commarea_year").publish(yearly),
+            "yearly": lambda: yearly_table(store, names.yearly).publish(yearly),
+            "counters": lambda: yearly_table(store, names.counters).publish(yearly),
             "lookup": lambda: store.keyed(names.lookup, "community").publish(dimensions.area_lookup(areas)),
             "income": lambda: store.overwrite(
                 dimensions.order_by_ratio(dimensions.income_by_area(census, areas)), names.income

@@ -1,13 +1,13 @@
-"""Where jobs write their tables, and how keyed tables are published.
-
-A :class:`TableStore` is a folder holding one sub-folder per table. Plain
-tables are replaced on every write. Keyed tables (:class:`KeyedTable`) follow
-the serving-store rule instead: a published row replaces the stored row with
-its key and every other stored key stays. Because a file table cannot be
-read and overwritten by the same job, each publish writes a new generation
-folder (``generation=N``) next to the previous one, then records it in a
-small commit log; readers take the highest committed generation. Older generations are left in place for the
-operator to expire; nothing here deletes data it did not create in the run.
+"""The tables that jobs write: files in a folder, and names for them in the catalog.
+
+A :class:`TableStore` has one folder and one catalog database per landed folder. Replacing a table writes new files beside
+the old ones and then points the table's name at them, so that a write which fails half-way leaves the old rows readable.
+
+A :class:`KeyedTable` keeps one row per key and is never replaced as a whole. Its rows lie in buckets, each a partition
+folder; publishing rewrites only the buckets that have updates, by Spark's dynamic partition overwrite.
+
+Names live as long as the session's catalog: for good with a metastore, else until the session ends. Nothing here deletes
+the files of replaced tables; expire them when no reader needs them any more.
 """
 
 from __future__ import annotations
@@ -15,21 +15,20 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicflow.operators.serving import merge_keyed
+from civicflow.sources.staging import staged
 
 # Session setting naming the folder that holds this library's tables.
 TABLES_DIR_SETTING = "spark.civicflow.tablesDir"
 
-# Column of published tables: the generation that a row was last updated in.
-_WRITTEN_IN = "_written_in"
-
-_GENERATION = re.compile(r"/generation=(\d+)(/|$)")
-
 
 def default_root(spark: SparkSession) -> str:
     """The tables folder: the session setting if present, else a folder in the warehouse."""
@@ -37,14 +36,15 @@ def default_root(spark: SparkSession) -> str:
     if root:
         return root
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+    master = spark.sparkContext.master
+    if (not master.startswith("local") or master.startswith("local-cluster")) and warehouse.startswith(("file:", "/")):
         raise ValueError(f"{warehouse} is a local folder; set {TABLES_DIR_SETTING} to one that all executors share")
     return warehouse.rstrip("/") + "/civicflow"
 
 
-def store_for(spark: SparkSession, input_dir: str, root: str | None = None) -> TableStore:
-    """A store dedicated to one input folder, so outputs of different inputs never mix."""
-    absolute = os.path.abspath(input_dir) if "://" not in input_dir else input_dir
+def store_for(spark: SparkSession, landed: str, root: str | None = None) -> TableStore:
+    """A store dedicated to one landed folder or database, so outputs of different inputs never mix."""
+    absolute = os.path.abspath(landed) if "://" not in landed else landed
     tag = os.path.basename(absolute.rstrip("/")) or "input"
     digest = hashlib.sha1(absolute.encode("utf-8")).hexdigest()[:10]
     return TableStore(spark, f"{(root or default_root(spark)).rstrip('/')}/{tag}-{digest}")
@@ -60,16 +60,43 @@ def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
 
 
 class TableStore:
-    """A folder of tables, one sub-folder per table, written in a columnar format."""
+    """A folder of tables in a columnar format, and the catalog database that names them.
+
+    A table called ``serving/yearly_counts`` is ``serving_yearly_counts`` in the catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        tag = re.sub(r"\W", "_", os.path.basename(self.root)).lower()
+        self.database = database or f"{tag}_{hashlib.sha1(self.root.encode('utf-8')).hexdigest()[:8]}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def name(self, name: str) -> str:
+        """The catalog name of a table."""
+        return f"`{self.database}`.`{name.replace('/', '_')}`"
+
+    def declare(self, name: str, schema: T.StructType, location: str, partition_by: list[str] | None = None) -> str:
+        """Point the table's name at files that are already written; return the name."""
+        table = self.name(name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        known = self.spark.table(table).schema if self.spark.catalog.tableExists(table) else None
+        plain = [(f.name, f.dataType) for f in schema]
+        if not partition_by and known is not None and [(f.name, f.dataType) for f in known] == plain:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        else:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # the files of a table with a location stay
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING {self.fmt} {parts} LOCATION '{location}'")
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(table)
+        return table
+
     def overwrite(
         self, df: DataFrame, name: str, sort_by: list[str] | None = None, partition_by: list[str] | None = None
     ) -> DataFrame:
@@ -82,27 +109,21 @@ class TableStore:
         """
         if sort_by:
             df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-        writer = df.write.mode("overwrite").format(self.fmt)
+        location = f"{self.path(name)}/{uuid4().hex}"
+        writer = df.write.format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
-        # An empty partitioned table has no files to tell its columns.
-        return self.spark.read.schema(df.schema).format(self.fmt).load(self.path(name))
+        writer.save(location)
+        return self.spark.table(self.declare(name, df.schema, location, partition_by))
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").format(self.fmt).save(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(name))
-
-    def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name), self.fmt)
+        return self.spark.table(self.name(name))
 
-    def keyed(self, name: str, key: list[str] | str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key, self.fmt)
-
-    def changes(self, name: str, key: str) -> ChangedRows:
-        return ChangedRows(self, name, key)
+    def keyed(self, name: str, key: list[str] | str, **options) -> KeyedTable:
+        return KeyedTable(self, name, key, **options)
 
     def scratch(self, name: str) -> str:
         """A folder for checkpoints and intermediate output of job ``name``."""
@@ -110,117 +131,80 @@ class TableStore:
 
 
 class KeyedTable:
-    """A table with a unique key, published by generations (see the module notes)."""
-
-    def __init__(self, spark: SparkSession, path: str, key: list[str] | str, fmt: str = "parquet"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = [key] if isinstance(key, str) else list(key)
-        self.fmt = fmt
+    """A table with one row per key, kept in buckets.
 
-    @property
-    def commits_path(self) -> str:
-        """Log of committed generations: one tiny row per publish, written after its data."""
-        return f"{self.path}/_commits"
+    ``bucket`` gives a row's bucket from its key columns: by default one of ``buckets`` by hash. A bucket is rewritten by
+    one task, so a large table needs many. A function of the key's first part keeps rows together that are read together.
+    The rule is part of the table: one written by another rule must be written anew. ``bloom`` adds Bloom filters on the
+    key, with which a lookup skips row groups.
+    """
 
-    def latest_generation(self) -> int | None:
-        """Highest committed generation, or None for an empty table.
+    def __init__(
+        self, store: TableStore, name: str, key: list[str] | str,
+        bucket: Callable[..., Column] | None = None, buckets: int = 4, bloom: bool = False,
+    ):
+        self.store, self.name, self.spark = store, name, store.spark
+        self.path = store.path(name)
+        self.key = [key] if isinstance(key, str) else list(key)
+        self.bucket = bucket or (lambda *key: F.pmod(F.hash(*key), F.lit(buckets)))
+        self.bloom = bloom
 
-        The commit log holds one row per generation, so finding the latest
-        never lists the data files. A generation whose write failed has no
-        log row and is never read. Tables written without a log fall back to
-        the generation folders that hold files.
-        """
-        try:
-            return self.spark.read.format(self.fmt).load(self.commits_path).agg(F.max("generation")).first()[0]
-        except AnalysisException:
-            pass
+    def _rows(self) -> DataFrame | None:
         try:
-            files = self.spark.read.format(self.fmt).load(self.path).inputFiles()
-        except AnalysisException:
+            return self.spark.read.format(self.store.fmt).load(self.path)
+        except AnalysisException:  # nothing is published yet
             return None
-        found = [int(m.group(1)) for f in files if (m := _GENERATION.search(f))]
-        return max(found) if found else None
 
     def read(self) -> DataFrame | None:
-        """The latest generation, or None when nothing was published yet."""
-        gen = self.latest_generation()
-        if gen is None:
+        """All rows, or None when nothing was published yet."""
+        rows = self._rows()
+        return None if rows is None else rows.drop("bucket")
+
+    def lookup(self, *key) -> DataFrame | None:
+        """The row with this key, read from its bucket alone."""
+        rows = self._rows()
+        if rows is None:
             return None
-        return self.spark.read.format(self.fmt).load(f"{self.path}/generation={gen}").drop(_WRITTEN_IN)
-
-    def publish(self, updates: DataFrame) -> DataFrame:
-        """Merge ``updates`` into the stored rows, write them as the next generation, and return the updated rows.
-
-        An update replaces the stored row with its key; other stored keys stay.
-        The stored generation is read and a new one written, never the same
-        folder. Publishing the same updates twice gives the same table.
+        found = rows.where(F.col("bucket") == self.bucket(*map(F.lit, key)))
+        for column, value in zip(self.key, key):
+            found = found.where(F.col(column) == F.lit(value))
+        return found.drop("bucket")
+
+    def starting_with(self, prefix: str) -> DataFrame | None:
+        """Rows whose key starts with ``prefix``; the filter reaches the files, which are sorted by key."""
+        rows = self.read()
+        return None if rows is None else rows.where(F.col(self.key[0]).startswith(prefix))
+
+    def merge(self, updates: DataFrame, newest_by: list[str] | None = None) -> None:
+        """Put ``updates`` in the place of the stored rows with their keys; all other rows stay.
+
+        With ``newest_by`` a row only gives way to one that is not older by these columns, and ``updates`` may hold a key
+        more than once. Merging the same updates again changes nothing. Only buckets that have updates are read and
+        rewritten. ``updates`` is evaluated twice, the first time for its keys alone.
         """
-        gen = self.latest_generation()
-        stored = None
-        if gen is not None:
-            stored = self.spark.read.format(self.fmt).load(f"{self.path}/generation={gen}")
-            if _WRITTEN_IN not in stored.columns:
-                stored = stored.withColumn(_WRITTEN_IN, F.lit(gen))
-        following = 0 if gen is None else gen + 1
-        merged = merge_keyed(stored, updates.withColumn(_WRITTEN_IN, F.lit(following)), self.key)
-        return self._write(merged, following).where(F.col(_WRITTEN_IN) == following).drop(_WRITTEN_IN)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the whole next generation, dropping keys they lack."""
-        gen = self.latest_generation()
-        return self._write(rows, 0 if gen is None else gen + 1)
-
-    def _write(self, df: DataFrame, gen: int) -> DataFrame:
-        target = f"{self.path}/generation={gen}"
-        (
-            df.repartitionByRange(*self.key)
-            .sortWithinPartitions(*self.key)
-            .write.mode("overwrite")
-            .format(self.fmt)
-            .save(target)
-        )
-        commit = self.spark.createDataFrame([(gen,)], "generation int")
-        commit.coalesce(1).write.mode("append").format(self.fmt).save(self.commits_path)
-        return self.spark.read.format(self.fmt).load(target)
-
-
-class ChangedRows:
-    """A keyed table fed by a stream: each micro-batch adds only the rows that it changed.
-
-    A batch has a folder of its own, so a replay writes the same folder again. Readers take the newest row of each key.
-    Now and then :meth:`compact` merges what there is, and later reads skip the merged batches. Batch numbers are those
-    of one stream and its checkpoint; a stream that starts anew needs a new table.
-    """
-
-    def __init__(self, store: TableStore, name: str, key: str):
-        self.spark, self.key, self.fmt = store.spark, key, store.fmt
-        self.path = f"{store.path(name)}/changes"
-        self._merged = store.keyed(f"{name}/merged", key)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the changed rows of one micro-batch, each key once."""
-        rows.repartition(self.key).write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch={batch_id}")
-
-    def _newest(self) -> DataFrame | None:
-        try:
-            rows = self.spark.read.format(self.fmt).load(self.path).withColumn("batch", F.col("batch").cast("long"))
-        except AnalysisException:
-            return None
-        merged = self._merged.read()
-        if merged is not None:
-            done = merged.agg(F.max("batch")).first()[0]
-            rows = merged.unionByName(rows.where(F.col("batch") > F.lit(-1 if done is None else done)))
-        columns = [c for c in rows.columns if c != self.key]
-        return rows.groupBy(self.key).agg(F.max_by(F.struct(*columns), "batch").alias("row")).select(self.key, "row.*")
-
-    def read(self) -> DataFrame | None:
-        """The newest row of each key, or None before the first batch."""
-        rows = self._newest()
-        return None if rows is None else rows.drop("batch")
-
-    def compact(self) -> None:
-        """Merge all batches so far into one table. The merged folders stay until the operator expires them."""
-        rows = self._newest()
-        if rows is not None:
-            self._merged.replace(rows)
+        updates = updates.withColumn("bucket", self.bucket(*map(F.col, self.key)).cast("string"))
+        # One row per bucket that changes.
+        touched = [row.bucket for row in updates.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = self._rows()
+        if stored is not None:
+            stored = stored.withColumn("bucket", F.col("bucket").cast("string")).where(F.col("bucket").isin(touched))
+        # Grouping and writing share the one shuffle by bucket.
+        merged = merge_keyed(stored, updates, ["bucket", *self.key], newest_by, before=lambda rows: rows.repartition("bucket"))
+        writer = merged.sortWithinPartitions("bucket", *self.key).write.mode("overwrite").format(self.store.fmt)
+        if self.bloom:
+            writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
+            for column in self.key:
+                writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket").save(self.path)
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, merge them into the table, and return them."""
+        rows = staged(rows)
+        self.merge(rows)
+        return rows
+
+    def declare(self) -> DataFrame:
+        """Name the published table in the catalog and return it as read by that name."""
+        return self.spark.table(self.store.declare(self.name, self._rows().schema, self.path, ["bucket"])).drop("bucket")

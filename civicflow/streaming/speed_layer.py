@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.functions.measures import MEASURES
 from civicflow.operators import reports
-from civicflow.operators.dimensions import bounded_broadcast
+from civicflow.operators.numbering import numbered
 from civicflow.plans.batch import area_lookup_frame, yearly_counters
 from civicflow.plans.inputs import LandedInputs
-from civicflow.sources.tables import TableStore, store_for
+from civicflow.sources.tables import TableStore, path_exists, store_for
 from civicflow.streaming import jobs
 
 # A pattern, so that a stream finds the table both as one file and as a folder of part files.
@@ -29,19 +28,27 @@ RUN_TO_END = {"availableNow": True}
 def write_to_topic(messages: DataFrame, store: TableStore, kafka: dict | None = None) -> None:
     """Append messages to the report topic; a failed write fails the job.
 
-    A folder topic numbers messages by their submission, so publishing a submission again repeats its message
-    instead of adding one, and :func:`civicflow.streaming.jobs.file_messages` can read the topic as a stream.
+    A folder topic has one partition, whose offsets go on from the last one without gaps, in order of ts and then
+    submission_id. Submissions that the topic holds already are left out, so that publishing them again adds nothing.
+    :func:`civicflow.streaming.jobs.file_messages` reads the topic as a stream.
 
     ``kafka`` holds writer options (``kafka.bootstrap.servers``, ``topic``) to
     produce to Kafka; without it the topic is a folder of columnar files.
     """
     if kafka:
         messages.select("key", "value").write.format("kafka").options(**kafka).save()
-    else:
-        numbered = messages.select(
-            F.lit(0).alias("partition"), F.col("submission_id").alias("offset"), "ts", "key", "value"
-        )
-        store.append(numbered, TOPIC_TABLE)
+        return
+    first = 0
+    messages = messages.select("submission_id", "ts", "key", "value")
+    if path_exists(store.spark, store.path(TOPIC_TABLE), store.fmt):
+        sent = store.spark.read.format(store.fmt).load(store.path(TOPIC_TABLE))
+        first = 1 + (sent.agg(F.max("offset")).first()[0] or 0) if not sent.isEmpty() else 0
+        messages = messages.join(sent.select("submission_id"), "submission_id", "left_anti")
+    placed = numbered(messages, "ts", "submission_id", name="offset")
+    store.append(
+        placed.select(F.lit(0).alias("partition"), (F.col("offset") + first).alias("offset"), "ts", "key", "value", "submission_id"),
+        TOPIC_TABLE,
+    )
 
 
 def publish_reports(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -85,7 +92,7 @@ def unknown_report_names(spark: SparkSession, landed_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     known = area_lookup_frame(spark, landed_dir).select(F.col("community").alias("neighbourhood"))
-    return per_name.join(bounded_broadcast(known), "neighbourhood", "left_anti")
+    return per_name.join(known, "neighbourhood", "left_anti")
 
 
 def report_latency(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -98,57 +105,44 @@ def _stream_paths(store: TableStore, job: str) -> str:
 
 
 def latest_reports_stream(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Run the latest-report stream over the landed messages; return the keyed latest-state table.
+    """Run the report stream over the landed messages; return each neighbourhood's latest report.
 
-    Rejected messages are quarantined by a companion stream into the rejects table.
+    The same stream quarantines rejected messages in the rejects table.
     """
     return run_latest_reports(spark, f"{landed_dir}/{MESSAGES_FILE}", store_for(spark, landed_dir))
 
 
-def speed_layer_build(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Publish the form submissions to a topic, stream the topic, and return each neighbourhood's latest report.
+def submissions_store(spark: SparkSession, landed_dir: str) -> TableStore:
+    """Where the topic of the form submissions, its tables and its checkpoints lie, apart from the landed messages'."""
+    return TableStore(spark, store_for(spark, landed_dir).path("submitted"))
 
-    The topic, its tables and its checkpoints are kept apart from those of the landed messages.
-    """
-    store = TableStore(spark, store_for(spark, landed_dir).path("submitted"))
+
+def speed_layer_build(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Publish the form submissions to a topic, stream the topic, and return each neighbourhood's latest report."""
+    store = submissions_store(spark, landed_dir)
     write_to_topic(reports.encode_submissions(LandedInputs(spark, landed_dir).submissions()), store)
     return run_latest_reports(spark, store.path(TOPIC_TABLE), store)
 
 
 def run_latest_reports(spark: SparkSession, messages: str, store: TableStore) -> DataFrame:
-    """Run the reject and latest-report streams to the end of the messages at a path; return the latest reports."""
-    started = [
-        jobs.start_rejects(jobs.file_messages(spark, messages), store, _stream_paths(store, "rejects"), RUN_TO_END),
-        jobs.start_latest_reports(jobs.file_messages(spark, messages), store, _stream_paths(store, "latest"), RUN_TO_END),
-    ]
-    for query in started:
-        query.awaitTermination()
-    schema = "neighbourhood string, " + ", ".join(f"{m} boolean" for m in MEASURES)
-    return jobs.read_keyed(store, jobs.LATEST_TABLE, "neighbourhood", schema)
-
-
-def run_increments(spark: SparkSession, landed_dir: str, store: TableStore) -> DataFrame:
-    """Run the increments stream to the end of the available messages; return the increments table."""
-    lookup = area_lookup_frame(spark, landed_dir)
-    query = jobs.start_report_increments(
-        jobs.file_messages(spark, f"{landed_dir}/{MESSAGES_FILE}"),
-        lookup,
-        store,
-        _stream_paths(store, "increments"),
-        RUN_TO_END,
-    )
-    query.awaitTermination()
-    return jobs.read_keyed(store, jobs.INCREMENTS_TABLE, "commarea_year", jobs.increments_key_schema())
+    """Run the report stream to the end of the messages at a path; return the latest reports."""
+    jobs.start_reports(jobs.file_messages(spark, messages), store, _stream_paths(store, "reports"), RUN_TO_END).awaitTermination()
+    return jobs.latest_reports(store)
+
+
+def run_increments(spark: SparkSession, messages: str, lookup: DataFrame, store: TableStore) -> DataFrame:
+    """Run the increments stream to the end of the messages at a path; return the counts so far."""
+    stream = jobs.file_messages(spark, messages)
+    jobs.start_report_increments(stream, lookup, store, _stream_paths(store, "increments"), RUN_TO_END).awaitTermination()
+    return jobs.report_increments(store)
 
 
 def report_increments_stream(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Running per-area-year counts of streamed flagged reports, kept apart from the batch counts."""
-    return run_increments(spark, landed_dir, store_for(spark, landed_dir))
+    lookup = area_lookup_frame(spark, landed_dir)
+    return run_increments(spark, f"{landed_dir}/{MESSAGES_FILE}", lookup, store_for(spark, landed_dir))
 
 
 def live_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Current totals: the batch counter table plus streamed increments, merged when read."""
-    store = store_for(spark, landed_dir)
-    counters = yearly_counters(spark, landed_dir)
-    streamed = run_increments(spark, landed_dir, store)
-    return jobs.live_totals(counters, streamed)
+    return jobs.live_totals(yearly_counters(spark, landed_dir), report_increments_stream(spark, landed_dir))

@@ -23,7 +23,9 @@ from civicflow.streaming import jobs, speed_layer
 def landed(tmp_path):
     """A copy of the small tables that a test may change."""
     folder = tmp_path / "landed"
-    shutil.copytree(data_dir("sf0.001"), folder)
+    # Contents alone: the given tables may be read-only.
+    shutil.copytree(data_dir("sf0.001"), folder, copy_function=shutil.copyfile)
+    folder.chmod(0o755)
     return str(folder)
 
 
@@ -73,9 +75,8 @@ def test_published_submissions_can_be_streamed(spark, landed, tmp_path):
     for _ in range(2):  # publishing again repeats messages, it does not add any
         speed_layer.write_to_topic(sent, store)
     messages = jobs.file_messages(spark, store.path(speed_layer.TOPIC_TABLE))
-    jobs.start_latest_reports(messages, store, str(tmp_path / "check"), {"availableNow": True}).awaitTermination()
-    latest = store.changes(jobs.LATEST_TABLE, "neighbourhood").read()
-    assert latest.count() == sent.where("key != ''").select("key").distinct().count()
+    jobs.start_reports(messages, store, str(tmp_path / "check"), {"availableNow": True}).awaitTermination()
+    assert jobs.latest_reports(store).count() == sent.where("key != ''").select("key").distinct().count()
 
 
 def test_batch_layer_loads_comma_separated_exports(spark, landed, tmp_path):

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from civicflow.functions.measures import MEASURES
 from civicflow.operators import dimensions, reports
 from civicflow.plans.inputs import LandedInputs
+from civicflow.sources.layouts import MESSAGE_SCHEMA
 from civicflow.sources.tables import TableStore
-from civicflow.streaming import jobs, speed_layer
+from civicflow.streaming import block_totals, jobs, speed_layer
 
 from table_helpers import as_bag, data_dir, duck_over
 
@@ -36,14 +38,14 @@ def land(src, dst, names):
 
 def run_latest(spark, folder, store, checkpoint):
     stream = jobs.file_messages(spark, folder, max_files_per_trigger=1)
-    jobs.start_latest_reports(stream, store, checkpoint, RUN_TO_END).awaitTermination()
-    return store.changes(jobs.LATEST_TABLE, "neighbourhood").read()
+    jobs.start_reports(stream, store, checkpoint, RUN_TO_END).awaitTermination()
+    return jobs.latest_reports(store)
 
 
 def run_increments(spark, folder, store, checkpoint, lookup):
     stream = jobs.file_messages(spark, folder, max_files_per_trigger=1)
     jobs.start_report_increments(stream, lookup, store, checkpoint, RUN_TO_END).awaitTermination()
-    return store.changes(jobs.INCREMENTS_TABLE, "commarea_year").read()
+    return jobs.report_increments(store)
 
 
 def test_streams_match_batch_across_restart(spark, run_dir):
@@ -67,9 +69,12 @@ def test_streams_match_batch_across_restart(spark, run_dir):
     latest = run_latest(spark, landing, store, cp_latest)
     inc = run_increments(spark, landing, store, cp_inc, lookup)
 
-    valid = reports.valid_reports(reports.decode_messages(messages))
+    decoded = reports.decode_messages(messages)
+    valid = reports.valid_reports(decoded)
+    rejected = reports.distinct_messages(reports.rejected_reports(decoded))
+    assert as_bag(jobs.rejects_table(store).read().select(*rejected.columns).collect()) == as_bag(rejected.collect()) != []
     assert as_bag(latest.collect()) == as_bag(reports.latest_by_name(valid).collect())
-    expected_inc = jobs.increments(reports.distinct_messages(valid), lookup)
+    expected_inc = jobs.increments(decoded, lookup)
     assert as_bag(inc.collect()) == as_bag(expected_inc.collect())
 
     # A run with nothing new changes nothing.
@@ -115,20 +120,68 @@ def test_late_message_does_not_replace_newer(spark):
     assert sorted(r.offset for r in reports.rejected_reports(decoded).collect()) == [3, 4, 5, 6]
 
 
-def test_a_batch_writes_only_what_it_changed(spark, run_dir):
-    table = TableStore(spark, os.path.join(run_dir, "changes_store")).changes("latest", "name")
-    assert table.read() is None
-    rows = lambda *values: spark.createDataFrame(list(values), "name string, n long")
-    table.write(rows(("a", 1), ("b", 1)), 0)
-    table.write(rows(("a", 2)), 1)
-    assert spark.read.parquet(f"{table.path}/batch=1").count() == 1
-    table.write(rows(("a", 2)), 1)  # a replay
-    assert as_bag(table.read().collect()) == [("a", 2), ("b", 1)]
-    table.compact()
-    table.write(rows(("b", 3)), 2)
-    assert as_bag(table.read().collect()) == [("a", 2), ("b", 3)]
-    table.compact()
-    assert as_bag(table.read().collect()) == [("a", 2), ("b", 3)]
+def test_blocks_remember_ranges_instead_of_messages():
+    import numpy as np
+    import random
+
+    for seed in range(30):
+        pick, seen = random.Random(seed), set()
+        starts = stops = np.empty(0, np.int64)
+        for _ in range(12):  # out of order, and with repeats
+            at = np.array(sorted({pick.randrange(60) for _ in range(pick.randint(1, 15))}))
+            new = at[block_totals.unseen(at, starts, stops)]
+            assert set(new.tolist()) == set(at.tolist()) - seen
+            if len(new):
+                starts, stops = block_totals.with_offsets(new, starts, stops)
+            seen |= set(at.tolist())
+            assert [i for a, b in zip(starts, stops) for i in range(a, b)] == sorted(seen)
+            assert (starts[1:] > stops[:-1]).all()
+        rest = np.array(sorted(set(range(60)) - seen), np.int64)
+        starts, stops = block_totals.with_offsets(rest, starts, stops)
+        assert (starts.tolist(), stops.tolist()) == ([0], [60])
+
+
+def test_messages_delivered_twice_and_out_of_order_count_once(spark, tmp_path):
+    """Made-up messages in several blocks; the second delivery repeats the first and fills its gaps."""
+    lookup = spark.createDataFrame([("NORTH", "07")], "community string, commarea string")
+    names = {0: "NORTH", 1: "NOWHERE", 2: ""}
+    message = lambda i: (i % 2, i * 40_000, datetime(2020 + i % 2, 5, 1), None, f'{{"neighbourhood":"{names[i % 5 % 3]}","rodents":true}}')
+    deliveries = [[9, 3, 5, 1], [9, 3, 8, 2, 0], [7, 6, 5, 4, 3, 2, 1, 0]]
+    store = TableStore(spark, str(tmp_path / "store"))
+    for n, delivery in enumerate(deliveries):
+        spark.createDataFrame([message(i) for i in delivery], MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in" / str(n)))
+        got = run_increments(spark, str(tmp_path / "in" / "*"), store, str(tmp_path / "check"), lookup)
+        arrived = spark.createDataFrame([message(i) for d in deliveries[: n + 1] for i in d], MESSAGE_SCHEMA)
+        expected = jobs.increments(reports.decode_messages(arrived), lookup)
+        assert as_bag(got.collect()) == as_bag(expected.collect()) != []
+
+
+def test_each_micro_batch_is_decoded_once_and_printed(spark, tmp_path, monkeypatch, capsys):
+    good, bad = '{"neighbourhood":"NORTH","rodents":true}', "{bad"
+    rows = [(0, i, datetime(2020, 5, 1 + i), None, good if i % 2 else bad) for i in range(6)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "in"))
+    decoded = []
+    decode = reports.decode_messages
+    monkeypatch.setattr(reports, "decode_messages", lambda df: decoded.append(1) or decode(df))
+    store = TableStore(spark, str(tmp_path / "store"))
+    latest = run_latest(spark, str(tmp_path / "in"), store, str(tmp_path / "check"))
+    assert [r.neighbourhood for r in latest.collect()] == ["NORTH"]
+    assert jobs.rejects_table(store).read().count() == 3
+    printed = capsys.readouterr().out
+    assert printed.count("Batch ") == len(decoded) > 0 and "NORTH" in printed
+
+
+def test_offsets_follow_the_time_of_submission(spark, tmp_path):
+    day = lambda n: datetime(2021, 1, n)
+    sent = [(5, day(3), "A"), (9, day(1), "B"), (1, day(2), "C"), (7, day(2), "")]
+    schema = "submission_id long, submitted_at timestamp_ntz, neighbourhood string, " + ", ".join(f"{m} string" for m in MEASURES)
+    store = TableStore(spark, str(tmp_path))
+    topic = lambda: [(r.offset, r.submission_id) for r in spark.read.parquet(store.path(speed_layer.TOPIC_TABLE)).orderBy("offset").collect()]
+    for rows in (sent, sent):  # publishing again adds nothing
+        speed_layer.write_to_topic(reports.encode_submissions(spark.createDataFrame([(*r, *["1"] * 5) for r in rows], schema)), store)
+        assert topic() == [(0, 9), (1, 1), (2, 7), (3, 5)]
+    speed_layer.write_to_topic(reports.encode_submissions(spark.createDataFrame([(2, day(1), "D", *["1"] * 5)], schema)), store)
+    assert topic()[-1] == (4, 2)
 
 
 def test_submissions_reach_the_latest_reports(spark):
