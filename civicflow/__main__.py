@@ -12,19 +12,19 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from civicflow.plans import analytics, batch, serving
+from civicflow.plans import analytics, batch, catalog, requests, serving
 from civicflow.sources.tables import TABLES_DIR_SETTING
 from civicflow.streaming import speed_layer
 
 
 def available_jobs() -> dict:
-    """Public functions of the job modules whose parameters are exactly (spark, landed_dir)."""
+    """Public functions of the job modules whose only required parameters are (spark, landed_dir)."""
     jobs = {}
-    for module in (batch, serving, analytics, speed_layer):
+    for module in (batch, serving, analytics, requests, catalog, speed_layer):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "landed_dir"]:
+            if [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty] == ["spark", "landed_dir"]:
                 jobs[name] = fn
     return jobs
 

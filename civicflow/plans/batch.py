@@ -229,10 +229,15 @@ def yearly_counters(spark: SparkSession, landed_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 
+def lookup_table(store: TableStore, name: str = "serving/neighbourhoods") -> KeyedTable:
+    """A published table with the area code of each neighbourhood name."""
+    return store.keyed(name, "community")
+
+
 def area_lookup(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Name-to-code lookup, published as a keyed table by name."""
     lookup = dimensions.area_lookup(LandedInputs(spark, landed_dir).areas(AREA_COLUMNS))
-    return store_for(spark, landed_dir).keyed("serving/neighbourhoods", "community").publish(lookup)
+    return lookup_table(store_for(spark, landed_dir)).publish(lookup)
 
 
 def area_lookup_frame(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -354,7 +359,7 @@ def build_batch_layer(
             ),
             "yearly": lambda: yearly_table(store, names.yearly).publish(yearly),
             "counters": lambda: yearly_table(store, names.counters).publish(yearly),
-            "lookup": lambda: store.keyed(names.lookup, "community").publish(dimensions.area_lookup(areas)),
+            "lookup": lambda: lookup_table(store, names.lookup).publish(dimensions.area_lookup(areas)),
             "income": lambda: store.overwrite(
                 dimensions.order_by_ratio(dimensions.income_by_area(census, areas)), names.income
             ),

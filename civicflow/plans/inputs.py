@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators.conform import conform
-from civicflow.sources.landed import read_landed, read_table
+from civicflow.sources.landed import read_landed, table_scan
 from civicflow.sources.layouts import HISTORICAL_FEEDS, LAYOUTS
 
 
 class LandedInputs:
-    """The landed exports and typed inputs found in one folder; ``fmt`` is the format of the exports."""
+    """The landed exports and typed inputs of one folder or catalog database; ``fmt`` is the format of a folder's exports."""
 
     def __init__(self, spark: SparkSession, base_dir: str, fmt: str = "parquet"):
         self.spark = spark
@@ -22,8 +22,8 @@ class LandedInputs:
         self.fmt = fmt
 
     def text(self, name: str) -> DataFrame:
-        """Landed export ``name`` as text, bound to its declared names. Fields of a CSV export may hold line breaks."""
-        return read_landed(self.spark, f"{self.base_dir}/{name}.{self.fmt}", LAYOUTS[name], self.fmt, multi_line=True)
+        """Landed export ``name`` as text, bound to its declared names."""
+        return read_landed(self.spark, self.base_dir, LAYOUTS[name], self.fmt)
 
     def typed(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Landed export ``name`` typed by its declared layout (all columns, or only ``columns``)."""
@@ -40,10 +40,10 @@ class LandedInputs:
         return self.typed("community_areas", columns)
 
     def census(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "census_blocks")
+        return table_scan(self.spark, self.base_dir, "census_blocks")
 
     def messages(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "report_messages")
+        return table_scan(self.spark, self.base_dir, "report_messages")
 
     def submissions(self) -> DataFrame:
-        return read_table(self.spark, self.base_dir, "report_submissions")
+        return table_scan(self.spark, self.base_dir, "report_submissions")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from civicflow.functions.keys import key_code, key_year
 from civicflow.functions.measures import MEASURES, dash_zero
 from civicflow.operators import serving
-from civicflow.plans.batch import area_lookup_frame, yearly_counts_by_source, yearly_counts_frame
-from civicflow.sources.tables import store_for
+from civicflow.plans.batch import area_lookup, area_lookup_frame, lookup_table, yearly_counts, yearly_counts_by_source, yearly_counts_frame, yearly_table
+from civicflow.sources.tables import TableStore, store_for
 
 # Years a key lookup asks for: the span of the current reporting system's exports.
 LOOKUP_YEARS = (2011, 2023)
@@ -43,6 +43,35 @@ def report_for_names(names: DataFrame, lookup: DataFrame, yearly: DataFrame) ->
     return area_report_rows(lookup.join(wanted, "community", "left_semi"), yearly)
 
 
+def published_report(store: TableStore, neighbourhood: str | None) -> DataFrame:
+    """One neighbourhood's report, read from the published tables: its code by name, then the rows whose key has the code.
+
+    Both reads are filtered before anything is read in full: the lookup opens one bucket, and the yearly table's files
+    are searched by the start of the key. An unknown or NULL name has no code and gives no rows.
+    """
+    yearly = yearly_table(store)
+    named = lookup_table(store).lookup(neighbourhood).first()
+    rows = yearly.starting_with(f"{named.commarea}_") if named else yearly.read().limit(0)
+    return rows.select(
+        F.lit(neighbourhood).cast("string").alias("neighbourhood"), key_year("commarea_year").alias("year"),
+        *[dash_zero(m).alias(m) for m in MEASURES],
+    ).orderBy("year")
+
+
+def neighbourhood_report(spark: SparkSession, landed_dir: str, neighbourhood: str | None = "OAKHAVEN") -> DataFrame:
+    """Answer a request for one neighbourhood, its name given exactly, with its year-by-category report.
+
+    The tables are published by the first request that finds none, and read from then on; a later
+    :func:`~civicflow.plans.batch.yearly_counts` brings them up to date.
+    """
+    store = store_for(spark, landed_dir)
+    if yearly_table(store).read() is None:
+        yearly_counts(spark, landed_dir)
+    if lookup_table(store).read() is None:
+        area_lookup(spark, landed_dir)
+    return published_report(store, neighbourhood)
+
+
 def upsert_yearly_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Merge current-system yearly rows into a stored table of old-system rows.
 

@@ -8,7 +8,9 @@ export defines them. Typing is a separate step (``operators.conform``).
 
 from __future__ import annotations
 
-import os
+import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,33 +19,49 @@ from pyspark.sql import types as T
 from civicflow.sources.layouts import LAYOUTS, Layout
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of a landed table ``name`` under ``base_dir``."""
-    return os.path.join(base_dir, f"{name}.parquet")
+def is_database(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` names a database of the catalog (``city``, ``main.city``) rather than a folder."""
+    return bool(re.fullmatch(r"\w+(\.\w+)*", source)) and spark.catalog.databaseExists(source)
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a landed columnar table by name."""
-    return spark.read.parquet(table_path(base_dir, name))
+def table_scan(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` of a folder (as ``<name>.<fmt>``) or of a catalog database, whatever its format there."""
+    if is_database(spark, source):
+        return spark.table(f"{source}.{name}")
+    return spark.read.format(fmt).load(f"{source}/{name}.{fmt}")
 
 
-def csv_scan(spark: SparkSession, path: str, layout: Layout, multi_line: bool = False) -> DataFrame:
-    """Read a directory of CSV text bound by position to ``layout``'s names, all as strings.
+def files_by_line_breaks(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The CSV files at ``path`` without and with line breaks inside fields.
+
+    Quotes open and close fields and are doubled inside them, so a record that goes on in the next line leaves an odd
+    number of quotes in this one. One pass over the lines tells, split into tasks however large the files are.
+    """
+    odd = F.length(F.translate("value", '"', "")) % 2 != F.length("value") % 2
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), odd.alias("odd"))
+    # One row per file.
+    files = lines.groupBy("file").agg(F.bool_or("odd").alias("broken")).collect()
+    return tuple([unquote(f.file) for f in files if f.broken == broken] for broken in (False, True))
+
+
+def csv_scan(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read a file or directory of CSV text bound by position to ``layout``'s names, all as strings.
 
     Doubled quotes inside a quoted field are unescaped, and an empty field is
     NULL, quoted or not. Rows with too few fields are padded with NULL and extra
-    fields are dropped. ``multi_line`` keeps quoted newlines inside one record,
-    at the cost of reading each file in one task, so it is off by default.
+    fields are dropped. Fields may hold line breaks: files with such fields are
+    read by one task each, all others in parallel pieces.
     """
-    rows = (
+    reader = (
         spark.read.schema(layout.text_schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .option("multiLine", multi_line)
-        .csv(path)
     )
+    plain, broken = files_by_line_breaks(spark, path)
+    parts = [reader.option("multiLine", multi).csv(files) for multi, files in ((False, plain), (True, broken)) if files]
+    rows = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], layout.text_schema)
     return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns])
 
 
@@ -62,21 +80,14 @@ def bind_by_position(df: DataFrame, layout: Layout) -> DataFrame:
     return df.select(*exprs)
 
 
-def read_landed(
-    spark: SparkSession, path: str, layout: Layout | str, fmt: str = "parquet", multi_line: bool = False
-) -> DataFrame:
-    """Read one landed export as text columns named by ``layout``.
+def read_landed(spark: SparkSession, source: str, layout: Layout | str, fmt: str = "parquet") -> DataFrame:
+    """Read one landed export as text columns named by ``layout``, from a folder or a catalog database.
 
-    ``fmt`` is 'csv' for raw exports or any columnar format Spark reads
-    ('parquet', 'orc') for a landed copy of the text.
+    ``fmt`` is the format of a folder's files: 'csv' for raw exports, or any
+    columnar format Spark reads ('parquet', 'orc') for a landed copy of the text.
     """
     if isinstance(layout, str):
         layout = LAYOUTS[layout]
-    if fmt == "csv":
-        return csv_scan(spark, path, layout, multi_line=multi_line)
-    return bind_by_position(spark.read.format(fmt).load(path), layout)
-
-
-def read_landed_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read the landed export ``name`` from a folder of columnar tables."""
-    return read_landed(spark, table_path(base_dir, name), LAYOUTS[name])
+    if fmt == "csv" and not is_database(spark, source):
+        return csv_scan(spark, f"{source}/{layout.name}.csv", layout)
+    return bind_by_position(table_scan(spark, source, layout.name, fmt), layout)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.operators.serving import merge_keyed
+from civicflow.sources.landed import is_database
 from civicflow.sources.staging import staged
 
 # Session setting naming the folder that holds this library's tables.
@@ -44,7 +45,7 @@ def default_root(spark: SparkSession) -> str:
 
 def store_for(spark: SparkSession, landed: str, root: str | None = None) -> TableStore:
     """A store dedicated to one landed folder or database, so outputs of different inputs never mix."""
-    absolute = os.path.abspath(landed) if "://" not in landed else landed
+    absolute = landed if "://" in landed or is_database(spark, landed) else os.path.abspath(landed)
     tag = os.path.basename(absolute.rstrip("/")) or "input"
     digest = hashlib.sha1(absolute.encode("utf-8")).hexdigest()[:10]
     return TableStore(spark, f"{(root or default_root(spark)).rstrip('/')}/{tag}-{digest}")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from civicflow.operators import reports
 from civicflow.operators.numbering import numbered
-from civicflow.plans.batch import area_lookup_frame, yearly_counters
+from civicflow.plans.batch import area_lookup_frame, batch_layer_build, lookup_table, yearly_counters, yearly_table
 from civicflow.plans.inputs import LandedInputs
+from civicflow.plans.serving import area_report_rows
 from civicflow.sources.tables import TableStore, path_exists, store_for
 from civicflow.streaming import jobs
 
@@ -146,3 +147,18 @@ def report_increments_stream(spark: SparkSession, landed_dir: str) -> DataFrame:
 def live_counts(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Current totals: the batch counter table plus streamed increments, merged when read."""
     return jobs.live_totals(yearly_counters(spark, landed_dir), report_increments_stream(spark, landed_dir))
+
+
+def application_build(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Build the batch layer, stream the form submissions, and report every neighbourhood's years with both counted in.
+
+    A submission counts for its neighbourhood's area and the year it was submitted in, once for each flag it sets. Its
+    counts stay apart from the batch counters and are added when the report is read, so neither a repeated build nor a
+    replayed message changes the report.
+    """
+    batch_layer_build(spark, landed_dir)
+    speed_layer_build(spark, landed_dir)
+    store, submitted = store_for(spark, landed_dir), submissions_store(spark, landed_dir)
+    lookup = lookup_table(store).read()
+    streamed = run_increments(spark, submitted.path(TOPIC_TABLE), lookup, submitted)
+    return area_report_rows(lookup, jobs.live_totals(yearly_table(store, "serving/yearly_counters").read(), streamed))
