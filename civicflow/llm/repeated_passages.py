@@ -131,8 +131,7 @@ def _texts_of(strings: DataFrame, texts: DataFrame, length: int) -> DataFrame:
                 parts = [text[p >> _COUNT_BITS : (p >> _COUNT_BITS) + (p & _COUNT) + length - 1] for p in place.tolist()]
                 yield pd.DataFrame({"anchor": anchor, "doc": doc, "print": print_, "place": place, "copies": copies, "bytes": parts})
 
-    # A text that stands in several rows is needed once.
-    joined = wanted.join(texts.dropDuplicates(_KEY), _KEY).select(*_KEY, "text", "wanted")
+    joined = wanted.join(texts, _KEY).select(*texts.columns, "wanted")
     return joined.mapInPandas(take, "anchor long, doc long, print long, place long, copies long, bytes binary")
 
 
@@ -141,6 +140,7 @@ def lone_windows(strings: pd.DataFrame, length: int, keep_first: bool) -> pd.Dat
 
     ``strings`` holds all different strings of its anchors, each with the first place it stands at and its copies.
     """
+    strings = strings.drop_duplicates([*_KEY, "place"])  # a text may stand in several rows
     data = np.frombuffer(b"".join(strings["bytes"]), np.uint8)
     counts = strings["place"].to_numpy() & _COUNT
     begins = np.cumsum(counts + length - 1) - (counts + length - 1)
@@ -266,17 +266,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, keep_first: boo
     text = F.coalesce("text", F.lit(""))
     missing = F.col("doc_id").isNull()
     texts = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(missing, text).alias("print"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.hash(missing, text).cast("long").alias("print"),
         missing.alias("missing"), text.cast("binary").alias("text"),
     )
     strings = _strings(texts.select(*_KEY, "text"), length)
-    different = staged(strings.groupBy("anchor", "content").agg(F.min(F.struct(*_KEY, "place")).alias("at"), F.count("*").alias("copies")))
+    counted = strings.groupBy("anchor", "content").agg(F.min(F.struct(*_KEY, "place")).alias("at"), F.count("*").alias("copies"))
+    different = staged(counted.select("anchor", "at.*", "copies")).filter("anchor is not null")
     shared = staged(different.groupBy("anchor").agg(F.count("*").alias("strings")).filter("strings > 1"))
-    settled = different.join(shared, "anchor", "left_anti").filter(F.lit(keep_first) | (F.col("copies") == 1))
-    stay = settled.select("at.*")
+    # All parts below ask for the same columns of the strings and of the texts, so that Spark shuffles either only once.
+    settled = different.join(shared, "anchor", "left")
+    stay = settled.filter(F.col("strings").isNull() if keep_first else F.coalesce("strings", "copies") == 1).select(*_KEY, "place")
     for compare, chosen in ((_compared, F.col("strings") <= most_in_block), (_grouped, F.col("strings") > most_in_block)):
-        open_ = different.join(shared.filter(chosen), "anchor").select("anchor", "at.*", "copies")
-        stay = stay.unionByName(compare(_texts_of(open_, texts.select(*_KEY, "text"), length), length, keep_first))
+        open_ = different.join(shared.filter(chosen), "anchor")
+        stay = stay.unionByName(compare(_texts_of(open_, texts, length), length, keep_first))
     per_text = stay.groupBy(*_KEY).agg(F.collect_list("place").alias("stay"))
-    result = _without_repeats(texts.join(per_text, _KEY, "left").select("doc", "missing", "text", "stay"), length)
+    result = _without_repeats(texts.join(per_text, _KEY, "left").select(*texts.columns, "stay"), length)
     return result.select(F.when(~F.col("missing"), F.col("doc")).alias("doc_id"), "n_bytes", "removed", "kept")
