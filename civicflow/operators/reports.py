@@ -51,10 +51,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # comes second only if the text is exactly one value.
     mark = F.md5("value")
     framed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"'), mark, F.lit('"]')))
-    whole = F.try_variant_get(framed, "$[1]", "string") == mark
-    parsed = F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
+    whole = F.try_variant_get("framed", "$[1]", "string") == mark
+    parsed = F.when(whole, F.try_variant_get("framed", "$[0]", "variant"))
     return (
-        messages.select("partition", "offset", "ts", "value", parsed.alias("parsed"))
+        # In a step of its own, so that each text is parsed once.
+        messages.select("partition", "offset", "ts", "value", framed.alias("framed"))
+        .select("partition", "offset", "ts", "value", parsed.alias("parsed"))
         .select(
             "partition",
             "offset",

@@ -9,7 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from civicflow.operators import chains, reports, serving
+from civicflow.operators import chains, reports
+from civicflow.operators.serving import merge_keyed
 from civicflow.operators.conform import conform
 from civicflow.plans import analytics, batch, serving
 from civicflow.plans.inputs import LandedInputs
@@ -78,7 +79,7 @@ def test_latest_versions_choose_newest_row(spark):
         cur = best.get(r.sr_number)
         if cur is None or (ts is not None and (cur is None or cur.last_modified_date is None or ts > cur.last_modified_date)):
             best[r.sr_number] = r
-    got = serving.merge_keyed(None, current, "sr_number", ["last_modified_date"]).collect()
+    got = merge_keyed(None, current, "sr_number", ["last_modified_date"]).collect()
     assert len(got) == len(best)
     all_rows = {tuple(r) for r in rows}
     for r in got:
@@ -94,7 +95,7 @@ def test_latest_version_merge_ignores_older(spark):
     incoming = spark.createDataFrame(
         [("A", "stale", dt.datetime(2020, 1, 1)), ("B", "closed", dt.datetime(2020, 1, 1)), ("C", "new", None)], schema
     )
-    got = {r.sr_number: r.status for r in serving.merge_keyed(stored, incoming, "sr_number", ["last_modified_date"]).collect()}
+    got = {r.sr_number: r.status for r in merge_keyed(stored, incoming, "sr_number", ["last_modified_date"]).collect()}
     assert got == {"A": "open", "B": "closed", "C": "new"}
 
 
