@@ -1,7 +1,7 @@
 """Removing lines and passages that stand earlier in the corpus, word for word or with one word edited.
 
-Long lines are compared as a whole and in pieces of a sentence or a few, so that a passage is also found within other
-text, or with an edit here and there. Pieces end where their own words say so, and thus alike wherever a passage stands.
+Long lines are compared in pieces of a sentence or a few, so that a passage is also found within other text, or with an
+edit here and there. Pieces end where the words around say so, and thus alike wherever a passage stands.
 
 Lines at most one word apart share a variant: what is left when one word is deleted. Written out for every line, the
 variants would outweigh the corpus. An edit leaves one half of a line untouched, though, so only lines that share a half
@@ -12,6 +12,8 @@ variants needs only its earliest line, so no pairs are written out, however comm
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +21,19 @@ from civicflow.sources.staging import staged
 from civicflow.llm.text import bind, words
 
 _CHUNK = 256
-# Lines of more words are also compared in pieces.
-_LONG = 50
-# A piece: at least 8 words, up to one that ends a sentence; from the 24th on also up to one that ends a clause or repeats
-# its first letter, which is as good as random but the same everywhere. At least 8 words must follow.
-_ENDS = r"[.!?\u2026\u3002][\"'\u201d\u2019)\]]*+(?!\S)"
-_PIECE = (
-    r"\G\s*+(?:\S++\s++){7}"
-    rf"(?:(?!\S*?{_ENDS})\S++\s++){{0,16}}+"
-    rf"(?:(?!\S*?{_ENDS}|\S*[,;:](?!\S)|(\S)\S*\1)\S++\s++){{0,100}}+"
-    r"\S++\s++(?=(?:\S++\s++){7}\S)"
-)
+# Lines of more characters are compared in pieces.
+_LONG = 300
+# Pieces of more characters without the end of a sentence are cut again.
+_ENDLESS = 600
+# A piece ends with a sentence, if the next one has at least 8 words; shorter sentences stay with the one before.
+_CLOSING = "\"'\u201d\u2019)\\]"
+_STOPS = ".!?\u2026\u3002"
+_SENTENCE = rf"[{_STOPS}][{_CLOSING}]*+\s++(?=(?:\S*+(?<![{_STOPS}{_CLOSING}])\s++){{7}}\S)"
+# A first piece of fewer than 8 words is joined to the next.
+_SHORT_START = r"^(\s*+(?:\S++[^\S\n]++){1,7})\n"
+# Without sentences, a piece ends with a word that repeats its first letter, if none of the next seven does. That is as
+# good as random, but the same everywhere.
+_WORD_END = r"(?<!\S)(\S)\S*?\1\S*+\s++(?=(?:(?!(\S)\S*?\2)\S++\s++){7}\S)"
 
 
 def _running_xor(hashes: Column) -> Column:
@@ -53,25 +57,30 @@ def _running_xor(hashes: Column) -> Column:
 
 def _pieces(line: Column) -> Column:
     """A line's pieces in order, which make up the whole line."""
-    return F.split(F.regexp_replace(line, _PIECE, "$0\n"), "\n")
+
+    def cut(marked: Column) -> Column:
+        again = F.transform(F.split(marked, "\n"), lambda p: F.when(F.length(p) > _ENDLESS, F.regexp_replace(p, _WORD_END, "$0\n")).otherwise(p))
+        return F.split(F.when(marked.rlike(rf"[^\n]{{{_ENDLESS}}}"), F.array_join(again, "\n")).otherwise(marked), "\n")
+
+    sentences = F.regexp_replace(F.regexp_replace(line, _SENTENCE, "$0\n"), _SHORT_START, "$1")
+    return F.when(F.length(line) > _LONG, bind(sentences, cut)).otherwise(F.array(line))
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines and pieces long enough to compare, with their place and a hash of their words. Piece 0 is the whole line."""
-    numbered = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = numbered.withColumn("words", words(F.col("line"))).filter(F.size("words") >= min_words)
-    pieces = F.when(F.size("words") > _LONG, F.transform(_pieces(F.col("line")), words)).otherwise(F.array())
-    # A line of one piece has no others.
-    every = bind(pieces, lambda p: F.concat(F.array("words"), F.when(F.size(p) > 1, p).otherwise(F.array())))
-    units = worded.select("doc_id", "line_no", F.posexplode(every).alias("piece", "words")).filter(F.size("words") >= min_words)
-    # One string takes far less room than its words as an array.
-    return units.select("doc_id", "line_no", "piece", F.xxhash64("words").alias("line_hash"), F.array_join("words", " ").alias("line"))
+    """Pieces of lines long enough to compare, with their place, a hash of their words and those of their halves."""
+    numbered = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "whole"))
+    pieces = numbered.select("doc_id", "line_no", F.posexplode(_pieces(F.col("whole"))).alias("piece", "line"))
+    # An array of one or none: as a filter, Spark would split each line into words a second time.
+    hashed = bind(words(F.col("line")), lambda w: F.when(
+        F.size(w) >= min_words, F.array(F.struct(F.xxhash64(w).alias("line_hash"), _halves(w, min_words).alias("halves")))))
+    return pieces.select("doc_id", "line_no", (F.col("piece") + 1).alias("piece"), "line", F.inline(hashed))
 
 
-def _halves(line: Column) -> Column:
-    """Hashes of a line's first and last half; of even lines also the halves of the next shorter line.
+def _halves(line: Column, min_words: int) -> Column:
+    """Hashes of about half a line's words, from its start and from its end, and where an edit outside them can lie.
 
-    Two lines at most one word apart in length thus have halves of a common length.
+    The number of words hashed changes with every fourth word of length. Lines at such a step also have the hashes of
+    the next shorter ones, so lines at most one word apart in length always have halves of a common length.
     """
     n = F.size(line)
 
@@ -81,8 +90,9 @@ def _halves(line: Column) -> Column:
             F.struct(F.xxhash64(half, F.lit(1), F.slice(line, n - half + 1, half)).alias("key"), F.lit(0).alias("start"), (n - half).alias("end")),
         ]
 
-    half = F.floor(n / 2).cast("int")
-    return F.when(n % 2 == 1, F.array(*both(half))).otherwise(F.array(*both(half), *both(half - 1)))
+    half = (F.floor(n / 4) * 2).cast("int")
+    step = (n % 4 == 0) & (n > min_words)
+    return F.when(step, F.array(*both(half), *both(half - 2))).otherwise(F.array(*both(half)))
 
 
 def _variants(line: Column, start: Column, end: Column) -> Column:
@@ -101,15 +111,17 @@ def _variants(line: Column, start: Column, end: Column) -> Column:
     return bind(_running_xor(here), lambda left: bind(_running_xor(moved), lambda right: build(left, right)))
 
 
-def _edited(distinct: DataFrame) -> DataFrame:
-    """Hashes of the lines that have an earlier line one word apart."""
-    keyed = distinct.select("line_hash", F.explode(bind(F.split("line", " "), _halves)).alias("half")).select("line_hash", "half.*")
+def _candidates(lines: DataFrame) -> DataFrame:
+    """Hashes of the lines that share a half with another line, and the part of each in which an edit can lie."""
+    keyed = lines.select("line_hash", F.inline("halves"))
     common = keyed.groupBy("key").agg(F.min("line_hash").alias("x"), F.max("line_hash").alias("y")).filter("x != y").select("key")
-    near = keyed.join(common, "key", "left_semi").groupBy("line_hash").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    near = staged(distinct.join(near, "line_hash"))
-    cut = staged(near.select("line_hash", "first", F.explode(bind(F.split("line", " "), lambda w: _variants(w, F.col("start"), F.col("end")))).alias("v")).select("line_hash", "first", "v.*"))
+    return keyed.join(common, "key", "left_semi").groupBy("line_hash").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
+def _earlier(cut: DataFrame, near: DataFrame) -> DataFrame:
+    """For variants that ask: line_hash and ``other``, an earlier line one word apart among those that tell."""
     line = F.struct("first", "line_hash")
-    by_gap = cut.groupBy("variant", "gap").agg(F.min(line).alias("one"))
+    by_gap = cut.groupBy("variant", "gap").agg(F.min(F.when(F.col("tells"), line)).alias("one"))
     by_variant = by_gap.groupBy(F.col("variant").alias("of")).agg(
         F.min(F.when(F.col("gap") < 0, F.col("one"))).alias("whole"), F.min(F.when(F.col("gap") >= 0, F.col("one"))).alias("cut")
     )
@@ -117,23 +129,53 @@ def _edited(distinct: DataFrame) -> DataFrame:
     earliest = by_gap.join(by_variant, F.col("variant") == F.col("of")).select(
         "variant", "gap", F.when(F.col("gap") < 0, F.col("cut")).otherwise(F.least("one", "whole")).alias("earlier")
     )
-    found = cut.join(earliest, ["variant", "gap"]).filter(F.col("earlier.first") < F.col("first"))
+    found = cut.filter("asks").join(earliest, ["variant", "gap"]).filter(F.col("earlier.first") < F.col("first"))
     pairs = found.groupBy("line_hash").agg(F.min("earlier").alias("e")).select("line_hash", F.col("e.line_hash").alias("other"))
     checked = staged(_compared(pairs, near))
-    right, wrong = checked.filter("near").select("line_hash"), checked.filter("not near").select("line_hash")
+    right, wrong = checked.filter("near").select("line_hash", "other"), checked.filter("not near").select("line_hash")
     if wrong.isEmpty():
         return right
     # Different words had equal hashes: these few lines are compared with every earlier one that shares a variant.
-    others = cut.select("variant", F.col("line_hash").alias("other"), F.col("first").alias("before"), F.col("gap").alias("other_gap"))
+    others = cut.filter("tells").select("variant", F.col("line_hash").alias("other"), F.col("first").alias("before"), F.col("gap").alias("other_gap"))
     shared = cut.join(wrong, "line_hash", "left_semi").join(others, "variant").filter("before < first and (gap = other_gap or least(gap, other_gap) < 0)")
-    return right.union(_compared(shared.select("line_hash", "other").distinct(), near).filter("near").select("line_hash").distinct())
+    again = _compared(shared.select("line_hash", "other", "before").distinct(), near).filter("near")
+    return staged(right.union(again.groupBy("line_hash").agg(F.min_by("other", "before").alias("other"))))
+
+
+def _edited(near: DataFrame) -> DataFrame:
+    """Hashes of the lines that are one word apart from an earlier line that stays.
+
+    A line without an earlier near one stays, and those near to it go. What is left was near only to lines that went or
+    are left too, and is judged again by itself. That ends, as the earliest line left always stays; most often at once.
+    """
+    variants = F.inline(bind(words(F.col("line")), lambda w: _variants(w, F.col("start"), F.col("end"))))
+    cut = staged(near.select("line_hash", "first", variants))
+    gone, left = [], cut.withColumns({"asks": F.lit(True), "tells": F.lit(True)})
+    while True:
+        found = _earlier(left, near)
+        later = found.select("line_hash")
+        by_stayer = found.join(later.withColumnRenamed("line_hash", "other"), "other", "left_anti").select("line_hash")
+        gone.append(by_stayer)
+        unsure = staged(later.join(by_stayer, "line_hash", "left_anti").distinct())
+        if unsure.isEmpty():
+            break
+        # The earliest near line of these went or is unsure itself; a later one may stay.
+        is_unsure, is_later = unsure.withColumn("asks", F.lit(True)), later.distinct().withColumn("late", F.lit(True))
+        roles = left.drop("asks", "tells").join(is_unsure, "line_hash", "left").join(is_later, "line_hash", "left")
+        roles = roles.select("line_hash", "first", "variant", "gap", F.col("asks").isNotNull().alias("asks"), F.col("late").isNull().alias("tells"))
+        by_others = _earlier(staged(roles), near).select("line_hash")
+        gone.append(by_others)
+        still = unsure.join(by_others, "line_hash", "left_anti")
+        left = staged(cut.join(still, "line_hash", "left_semi")).withColumns({"asks": F.lit(True), "tells": F.lit(True)})
+    return functools.reduce(DataFrame.union, gone)
 
 
 def _compared(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per pair: line_hash and ``near``, whether the words of its two lines are at most one edit apart."""
+    """``pairs`` with ``near``, whether the words of the two lines are at most one edit apart."""
     own = lines.select("line_hash", F.col("line").alias("a"))
     both = pairs.join(own, "line_hash").join(own.select(F.col("line_hash").alias("other"), F.col("a").alias("b")), "other")
-    return both.select("line_hash", bind(F.split("a", " "), lambda a: bind(F.split("b", " "), lambda b: _one_word_apart(a, b))).alias("near"))
+    near = bind(words(F.col("a")), lambda a: bind(words(F.col("b")), lambda b: _one_word_apart(a, b)))
+    return both.select(*pairs.columns, near.alias("near"))
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -150,18 +192,21 @@ def _one_word_apart(a: Column, b: Column) -> Column:
 def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """Per document with text to remove: doc_id and ``removed``, a sorted array of ``line_no`` (from 0) and ``pieces``.
 
-    A line goes if an equal one, or one that differs by one inserted, deleted or replaced word, stands earlier: in a
-    document with a smaller doc_id, or higher up in its own. So do pieces of long lines. ``pieces`` lists their numbers
-    from 1, or is [0] for a whole line. Lines of fewer than ``min_words`` words stay.
+    A line goes if an equal one stands earlier, in a document with a smaller doc_id or higher up in its own; also if an
+    earlier line that stays differs by one inserted, deleted or replaced word. Long lines are judged piece by piece.
+    ``pieces`` lists the numbers of those that go, from 1; most lines have one. Pieces of fewer than ``min_words``
+    words stay.
     """
     lines = staged(_lines(docs, min_words))
     place = F.struct("doc_id", "line_no", "piece")
-    distinct = staged(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.first("line").alias("line"), F.count("*").alias("n")))
-    edited = staged(_edited(distinct)).withColumn("edited", F.lit(True))
-    judged = distinct.select("line_hash", "first", "n").join(edited, "line_hash", "left").filter("n > 1 or edited")
-    later = lines.select("doc_id", "line_no", "piece", "line_hash").join(judged, "line_hash").filter(F.col("edited") | (place > F.col("first")))
+    copied = lines.groupBy("line_hash").count().filter("count > 1").select("line_hash", F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"))
+    judged = staged(_candidates(lines).union(copied).groupBy("line_hash").agg(F.max("start").alias("start"), F.max("end").alias("end")))
+    found = lines.select("doc_id", "line_no", "piece", "line_hash", "line").join(judged, "line_hash")
+    firsts = staged(found.groupBy("line_hash", "start", "end").agg(F.min(place).alias("first"), F.first(F.when(F.col("start").isNotNull(), F.col("line"))).alias("line")))
+    edited = staged(_edited(firsts.filter("start is not null"))).withColumn("edited", F.lit(True))
+    verdicts = firsts.select("line_hash", "first").join(edited, "line_hash", "left")
+    later = lines.select("doc_id", "line_no", "piece", "line_hash").join(verdicts, "line_hash").filter(F.col("edited") | (place > F.col("first")))
     by_line = later.groupBy("doc_id", "line_no").agg(F.collect_set("piece").alias("pieces"))
-    by_line = by_line.withColumn("pieces", F.when(F.array_contains("pieces", 0), F.array(F.lit(0))).otherwise(F.col("pieces")))
     return by_line.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line_no", "pieces"))).alias("removed"))
 
 
@@ -179,7 +224,7 @@ def _without(text: Column, removed: Column) -> Column:
             start = F.coalesce(F.when(i > 0, F.get(removed, i - 1)["line_no"] + 1), F.lit(0))
             end = F.coalesce(F.get(removed, i)["line_no"], F.size(lines))
             gone = F.get(removed, i)["pieces"]
-            changed = F.when(gone.isNull() | F.array_contains(gone, 0), F.array().cast("array<string>")).otherwise(shorter(F.get(lines, end), gone))
+            changed = F.when(gone.isNull(), F.array().cast("array<string>")).otherwise(shorter(F.get(lines, end), gone))
             return F.concat(F.slice(lines, start + 1, end - start), changed)
 
         return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(removed)), span)), "\n")
