@@ -49,7 +49,8 @@ class WordCachingTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Texts that hold the string of a special token are rare, and left to the tokenizer as a whole.
+        self._special = re.compile("|".join(re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()) or "(?!)")
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._code = "H" if self.dtype.itemsize == 2 else "I"
         # How the tokenizer hands " ab" to its merges, and whether it lowers capitals.
@@ -70,8 +71,9 @@ class WordCachingTokenizer:
         """Ids of a word that follows one blank, or of a line feed and the word after it."""
         if word[:1] == "\n":
             return self._ids(word)
-        # A full stop or comma after a letter is always a token of its own, so "word." needs only "word".
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+        # A full stop or comma after a plain letter is always a token of its own, so "word." needs only "word". Other
+        # letters may be taken apart first, and end in a mark that joins the full stop.
+        if word[-1:] in (".", ",") and word[-2:-1].isascii() and word[-2:-1].isalpha():
             return self._spaced[word[:-1]] + self._plain[word[-1]]
         if self._blank is not None and word.isascii() and word.isalpha():
             # Letters alone need neither normalising nor splitting.
@@ -80,6 +82,8 @@ class WordCachingTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed as little-endian integers of ``dtype``."""
+        if self._special.search(text):
+            return self._ids(text)
         if _needs_pattern(text):
             return b"".join(map(self._plain.__getitem__, _PIECE.findall(text)))
         # A line feed stays with the word after it.
