@@ -137,9 +137,10 @@ def _nearest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int)
 def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 10, recall: float = 0.95) -> DataFrame:
     """For each vector whose vec_id is divisible by ``every``: query_id, rank from 1, vec_id and score (distance).
 
-    All other vectors are candidates, and about ``recall`` of the true neighbours are found. Distances are Euclidean, in double precision. Vectors that are NULL, all zero, of
-    another length than the rest, or that hold a NULL, infinite or undefined part take no part; nor do rows without a
-    vec_id. Equal vectors are queried once. Rows that repeat a vec_id count once. Other columns are not read.
+    All other vectors are candidates, and about ``recall`` of the true neighbours are found. Distances are Euclidean, in
+    double precision. Vectors that are NULL, all zero, of another length than the rest, or that hold a NULL, infinite or
+    undefined part take no part; nor do rows without a vec_id. Equal vectors are queried once. Rows that repeat a vec_id
+    count once, with the nearest of their vectors. Other columns are not read.
     """
     parts = F.col("embedding").cast("array<double>")
     bad = F.exists(parts, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -187,6 +188,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 10, recall: f
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
             return pd.DataFrame({"query": [], "vec_id": [], "score": []})
+        # Repeated rows lie in the same leaf and part, where they would take up places among the nearest.
+        held = held[~pd.DataFrame({"id": held["vec_id"], "v": [v.tobytes() for v in held["v"]]}).duplicated().to_numpy()]
         found = _nearest(np.stack(asked["v"].to_numpy()), np.stack(held["v"].to_numpy()), held["vec_id"].to_numpy(), k + 1)
         return pd.DataFrame({
             "query": np.repeat(asked["query"].to_numpy(), [len(i) for i, _ in found]),
@@ -196,7 +199,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 10, recall: f
     keys = ["tree", "leaf", "part"]
     near = visits.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(compare, "query long, vec_id long, score double")
     order = Window.partitionBy("query").orderBy("score", "vec_id")
-    best = near.distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k + 1)
+    best = near.groupBy("query", "vec_id").agg(F.min("score").alias("score")).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k + 1)
     # One more than asked for was kept, since a query's own vector is among them.
     own = asking.select(F.col("vec_id").alias("query_id"), "v").distinct().join(queries, "v").select("query_id", "query")
     ranked = own.join(best, "query").filter(F.col("vec_id") != F.col("query_id"))
