@@ -25,15 +25,13 @@ _CHUNK = 256
 _LONG = 300
 # Pieces of more characters without the end of a sentence are cut again.
 _ENDLESS = 600
-# A piece ends with a sentence, if the next one has at least 8 words; shorter sentences stay with the one before.
-_CLOSING = "\"'\u201d\u2019)\\]"
-_STOPS = ".!?\u2026\u3002"
-_SENTENCE = rf"[{_STOPS}][{_CLOSING}]*+\s++(?=(?:\S*+(?<![{_STOPS}{_CLOSING}])\s++){{7}}\S)"
-# A first piece of fewer than 8 words is joined to the next.
-_SHORT_START = r"^(\s*+(?:\S++[^\S\n]++){1,7})\n"
+# A piece ends with a sentence, if the next one has at least 8 words; shorter sentences stay with the one before. Ends of
+# sentences are marked by line feeds first, which is much faster than one pattern for all.
+_STOPS = (". ", "! ", "? ")
+_BEFORE_SHORT = r"\n(?!(?:[^ \n]*+ ){7}[^\n])"
 # Without sentences, a piece ends with a word that repeats its first letter, if none of the next seven does. That is as
 # good as random, but the same everywhere.
-_WORD_END = r"(?<!\S)(\S)\S*?\1\S*+\s++(?=(?:(?!(\S)\S*?\2)\S++\s++){7}\S)"
+_WORD_END = r"((?<!\S)(\S)\S*?\2\S*+) (?=(?:(?!(\S)\S*?\3)\S++\s++){7}\S)"
 
 
 def _running_xor(hashes: Column) -> Column:
@@ -56,14 +54,27 @@ def _running_xor(hashes: Column) -> Column:
 
 
 def _pieces(line: Column) -> Column:
-    """A line's pieces in order, which make up the whole line."""
+    """A line's pieces in order; joined by blanks, they make up the whole line."""
+    marked = line
+    for stop in _STOPS:
+        marked = F.replace(marked, F.lit(stop), F.lit(stop[0] + "\n"))
 
-    def cut(marked: Column) -> Column:
-        again = F.transform(F.split(marked, "\n"), lambda p: F.when(F.length(p) > _ENDLESS, F.regexp_replace(p, _WORD_END, "$0\n")).otherwise(p))
-        return F.split(F.when(marked.rlike(rf"[^\n]{{{_ENDLESS}}}"), F.array_join(again, "\n")).otherwise(marked), "\n")
+    def cut(pieces: Column) -> Column:
+        again = F.transform(pieces, lambda p: F.when(F.length(p) > _ENDLESS, F.split(F.regexp_replace(p, _WORD_END, "$1\n"), "\n")).otherwise(F.array(p)))
+        return F.when(F.exists(pieces, lambda p: F.length(p) > _ENDLESS), F.flatten(again)).otherwise(pieces)
 
-    sentences = F.regexp_replace(F.regexp_replace(line, _SENTENCE, "$0\n"), _SHORT_START, "$1")
-    return F.when(F.length(line) > _LONG, bind(sentences, cut)).otherwise(F.array(line))
+    def joined(pieces: Column) -> Column:
+        """A first piece of fewer than 8 words is joined to the next."""
+        short = (F.size(pieces) > 1) & (F.size(F.split(F.get(pieces, F.lit(0)), " ")) < 8)
+        return F.when(short, F.concat(F.array(F.array_join(F.slice(pieces, 1, 2), " ")), F.slice(pieces, 3, F.size(pieces)))).otherwise(pieces)
+
+    sentences = F.split(F.regexp_replace(marked, _BEFORE_SHORT, " "), "\n")
+    return F.when(F.length(line) > _LONG, bind(bind(sentences, cut), joined)).otherwise(F.array(line))
+
+
+def _words(line: Column) -> Column:
+    """As :func:`words`, but faster for lines without other white space than blanks."""
+    return F.when(line.rlike("[\t\x0b\f\r]"), words(line)).otherwise(F.array_remove(F.split(line, " "), ""))
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
@@ -71,7 +82,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     numbered = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "whole"))
     pieces = numbered.select("doc_id", "line_no", F.posexplode(_pieces(F.col("whole"))).alias("piece", "line"))
     # An array of one or none: as a filter, Spark would split each line into words a second time.
-    hashed = bind(words(F.col("line")), lambda w: F.when(
+    hashed = bind(_words(F.col("line")), lambda w: F.when(
         F.size(w) >= min_words, F.array(F.struct(F.xxhash64(w).alias("line_hash"), _halves(w, min_words).alias("halves")))))
     return pieces.select("doc_id", "line_no", (F.col("piece") + 1).alias("piece"), "line", F.inline(hashed))
 
@@ -216,7 +227,7 @@ def _without(text: Column, removed: Column) -> Column:
     def shorter(line: Column, gone: Column) -> Column:
         kept = lambda pieces: F.transform(F.array_except(F.sequence(F.lit(1), F.size(pieces)), gone), lambda i: F.get(pieces, i - 1))
         left = bind(_pieces(line), kept)
-        return bind(left, lambda x: F.when(F.size(x) > 0, F.array(F.rtrim(F.array_join(x, "")))).otherwise(F.array().cast("array<string>")))
+        return bind(left, lambda x: F.when(F.size(x) > 0, F.array(F.array_join(x, " "))).otherwise(F.array().cast("array<string>")))
 
     def build(lines: Column) -> Column:
         # Before each changed line, and after the last, the lines in between stay as they are.

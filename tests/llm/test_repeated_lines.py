@@ -66,4 +66,4 @@ def test_pieces_make_up_the_whole_line(spark):
     pick = random.Random(5)
     lines = ["", " ", "a. " * 400, "word " * 300, "x" * 5000, " ".join(pick.choices([*WORDS, "end.", "so,"], k=900)), " ".join(pick.choices([*WORDS, "aha"], k=900))]
     rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", line_dedup._pieces(line_dedup.F.col("line")).alias("p")).collect()
-    assert all("".join(r.p) == r.line for r in rows) and all(len(r.p) > 10 for r in rows[-2:])
+    assert all(" ".join(r.p) == r.line for r in rows) and all(len(r.p) > 10 for r in rows[-2:])
