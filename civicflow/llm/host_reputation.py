@@ -1,8 +1,8 @@
 """URL filtering by curated rules and, where no rule speaks, by the reputation of the host.
 
 Every page is an outcome for its host: blocked by a rule or not. A host with few pages leans on its registered
-domain, that on its suffix, and that on all pages, each through a beta-binomial prior. A page without a rule
-is blocked only if its host's rate of blocked pages is high even at the lower end of its posterior.
+domain, that on its suffix, and that on all pages, each through a beta-binomial prior made of the others' pages. A page
+without a rule is blocked only if its host's rate of blocked pages is high even at the lower end of its posterior.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.beta_prior import prior_weight, shrunk
+from civicflow.llm.beta_prior import discounted, inherited, sibling_weight, surely
 from civicflow.sources.staging import staged
 from civicflow.llm.text import bind
 
-# Suffixes of two labels under which names are registered, besides the one-label ones.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk")
+# Under a country's two letters, names are mostly registered below a label for their kind, as in ``co.uk``.
+COUNTRY_SUFFIX = r"^(ac|co|com|edu|go|gob|gouv|gov|mil|ne|net|or|org)\.[a-z]{2}$"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -54,39 +54,67 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return bind(F.split(host, r"\."), longest)
 
 
+def _is_address(host: Column) -> Column:
+    return host.rlike(r"^[0-9.]+(:[0-9]*)?$|^\[")
+
+
 def _suffix(host: Column) -> Column:
-    last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*TWO_LABEL_SUFFIXES), last_two).otherwise(F.substring_index(host, ".", -1))
+    """What names are registered under; empty for addresses, which have no names."""
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    last_two = F.substring_index(name, ".", -2)
+    return F.when(_is_address(host), "").when(last_two.rlike(COUNTRY_SUFFIX), last_two).otherwise(F.substring_index(name, ".", -1))
 
 
 def _domain(host: Column) -> Column:
-    number = host.rlike(r"^[0-9.]+(:[0-9]+)?$|^\[")  # an address has no registered domain
-    long_suffix = F.substring_index(host, ".", -2).isin(*TWO_LABEL_SUFFIXES)
-    return F.when(number, host).when(long_suffix, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    """The registered name that a host belongs to; an address stands for itself."""
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    labels = F.when(F.substring_index(name, ".", -2).rlike(COUNTRY_SUFFIX), F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
+    return F.when(_is_address(host), host).otherwise(labels)
+
+
+def _summed(groups: DataFrame, weight: float, *parents: str) -> DataFrame:
+    """Per parent its groups' observations and hits, each group discounted as one example of many."""
+    worth = discounted(F.col("n"), weight)
+    return groups.groupBy(*parents).agg(F.sum(worth).alias("n"), F.sum(worth * F.col("hits") / F.col("n")).alias("hits"))
 
 
-def host_rates(pages: DataFrame, spread: float = 1.645) -> DataFrame:
+def host_rates(pages: DataFrame) -> DataFrame:
     """Per host: pages ``n``, blocked pages ``hits``, posterior ``rate`` and its lower bound ``at_least``.
 
-    ``pages`` has host and blocked (boolean). Pages are counted once per host; the levels above sum those
-    counts. The bound lies ``spread`` posterior standard deviations below the mean (1.645: 95 % one-sided).
+    ``pages`` has host and blocked (boolean). What is known of all pages passes down to suffixes, registered domains and
+    hosts. At each level only the siblings' pages add to it, and it loses weight as siblings differ.
     """
-    counts = [F.sum("n").alias("n"), F.sum("hits").alias("hits")]
     hosts = staged(
         pages.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("blocked").cast("int")).alias("hits"))
         .withColumns({"domain": _domain(F.col("host")), "suffix": _suffix(F.col("host"))})
     )
-    total = hosts.agg(*counts).first()
-    prior = F.lit((total["hits"] or 0) / (total["n"] or 1))
-    suffixes = hosts.groupBy("suffix").agg(*counts)
-    suffixes = suffixes.select("suffix", shrunk(prior, prior_weight(suffixes, prior)).alias("prior"))
-    domains = hosts.groupBy("suffix", "domain").agg(*counts).join(suffixes, "suffix")
-    domains = domains.select("domain", "suffix", shrunk(F.col("prior"), prior_weight(domains, F.col("prior"))).alias("prior"))
-    hosts = hosts.join(domains, ["domain", "suffix"])
-    weight = prior_weight(hosts, F.col("prior"))
-    rate = shrunk(F.col("prior"), weight)
-    deviation = F.sqrt(rate * (1 - rate) / (F.col("n") + F.lit(weight + 1)))
-    return hosts.select("host", "n", "hits", rate.alias("rate"), (rate - spread * deviation).alias("at_least"))
+    of_hosts = sibling_weight(hosts, ["suffix", "domain"])
+    domains = staged(_summed(hosts, of_hosts, "suffix", "domain"))
+    of_domains = sibling_weight(hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")), ["suffix"])
+    suffixes = staged(_summed(domains, of_domains, "suffix"))
+    of_suffixes = sibling_weight(hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")))
+    total = _summed(suffixes, of_suffixes).first()
+    # Before any page is seen, every rate is as likely as its opposite; that counts for one page.
+    known = {"n": F.lit((total["n"] or 0.0) + 1), "hits": F.lit((total["hits"] or 0.0) + 0.5)}
+
+    def passed_down(known: dict[str, Column], weight: float) -> dict[str, Column]:
+        """Weight and mean of the prior of each group, from what is known without the group itself."""
+        worth = discounted(F.col("n"), weight)
+        others = F.greatest(known["n"] - worth, F.lit(1e-9))
+        mean = F.greatest(known["hits"] - worth * F.col("hits") / F.col("n"), F.lit(0.0)) / others
+        return {"weight": inherited(others, weight), "mean": F.least(mean, F.lit(1.0))}
+
+    def within(groups: DataFrame, parents: DataFrame, on: list[str], weight: float) -> DataFrame:
+        """``groups`` with their priors, from the parents' own priors and the other groups in each."""
+        above = parents.select(*on, (F.col("n") + F.col("weight")).alias("known_n"), (F.col("hits") + F.col("weight") * F.col("mean")).alias("known_hits"))
+        return groups.join(above, on).withColumns(passed_down({"n": F.col("known_n"), "hits": F.col("known_hits")}, weight)).drop("known_n", "known_hits")
+
+    suffixes = suffixes.withColumns(passed_down(known, of_suffixes))
+    domains = within(domains, suffixes, ["suffix"], of_domains)
+    hosts = within(hosts, domains, ["suffix", "domain"], of_hosts)
+    n = F.col("n") + F.col("weight")
+    rate = (F.col("hits") + F.col("weight") * F.col("mean")) / n
+    return hosts.select("host", "n", "hits", rate.alias("rate"), surely(rate, n).alias("at_least"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], max_rate: float = 0.5) -> DataFrame:

@@ -1,8 +1,9 @@
 """Quality rules judged by host: documents of a host go when its pages keep breaking the rules.
 
-Each document is first held against two base rules (too short, too repetitive). The share of failures of
-a whole host (its ``source``) says more than one page, but small hosts have noisy shares, so each share is
-shrunk towards the corpus with a beta prior fitted to the spread between hosts.
+Each document is first held against base rules (too short, too repetitive), which decide on it alone, and against
+looser ones (many symbols, repeated lines), which only count towards its host (its ``source``). The share of failures
+of a whole host says more than one page, but small hosts have noisy shares, so each share is shrunk towards that of the
+other hosts with a beta prior fitted to how much hosts differ.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.beta_prior import prior_weight, shrunk
+from civicflow.llm.beta_prior import discounted, inherited, sibling_weight, surely
 from civicflow.sources.staging import staged
 from civicflow.llm.text import BLANKS, WORD, bind, words
 
@@ -41,9 +42,9 @@ def _repeated_words(tokens: Column) -> Column:
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:
-    """Per document the figures that the base rules use, with ``host`` (the source) and ``base_failed``.
+    """Per document the figures that the rules use, with ``host`` (the source), ``base_failed`` and ``failed``.
 
-    A NULL or blank text has no words and fails. Texts are read whole.
+    ``failed`` also holds for texts with more than one symbol in ten words, or with over 30 % repeated lines. A NULL or blank text has no words and fails. Texts are read whole.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -57,29 +58,37 @@ def rule_counts(docs: DataFrame) -> DataFrame:
         counts.alias("of_words"),
         F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        bind(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("again"))).alias("lines"),
     )
     n, repeated = F.col("of_words.n_words"), F.col("of_words.n_repeat_words")
+    base_failed = (n < 50) | (100 * repeated > 50 * n)
+    untidy = (10 * F.col("n_symbols") > n) | (10 * F.col("lines.again") > 3 * F.col("lines.n"))
     return measured.select(
-        "doc_id", "host", n, "word_chars", "n_symbols", "n_dup_lines", repeated,
-        ((n < 50) | (100 * repeated > 50 * n)).alias("base_failed"),
+        "doc_id", "host", n, "word_chars", "n_symbols", F.col("lines.again").alias("n_dup_lines"), repeated,
+        base_failed.alias("base_failed"), (base_failed | untidy).alias("failed"),
     )
 
 
 def host_verdicts(judged: DataFrame, max_rate: float = 0.5) -> DataFrame:
     """One row per host: documents, failures, shrunk failure rate, and whether the host is kept.
 
-    The prior has the corpus's mean and a weight fitted to how much the hosts' shares differ beyond chance.
+    ``judged`` has host and failed. A host's prior has the mean of the other hosts, each a single example however large.
+    A host goes if its rate is above ``max_rate`` even at the lower end of its posterior.
     """
-    hosts = judged.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("base_failed").cast("int")).alias("hits"))
-    total = hosts.agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")).first()
-    prior = F.lit((total["hits"] or 0) / (total["n"] or 1))
-    rate = shrunk(prior, prior_weight(hosts, prior))
-    return hosts.select("host", "n", F.col("hits").alias("failed"), rate.alias("rate"), (rate <= max_rate).alias("host_kept"))
+    hosts = staged(judged.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("int")).alias("hits")))
+    weight = sibling_weight(hosts)
+    n, hits, worth = F.col("n"), F.col("hits"), discounted(F.col("n"), weight)
+    total = hosts.agg(F.sum(worth).alias("n"), F.sum(worth * hits / n).alias("hits")).first()
+    # Before any document is seen, a rate is as likely as its opposite; that counts for one document.
+    known = (total["n"] or 0.0) + 1 - worth
+    mean = ((total["hits"] or 0.0) + 0.5 - worth * hits / n) / known
+    prior = inherited(known, weight)
+    rate = (hits + prior * mean) / (n + prior)
+    return hosts.select("host", "n", hits.alias("failed"), rate.alias("rate"), (surely(rate, n + prior) <= max_rate).alias("host_kept"))
 
 
 def judge_by_host(docs: DataFrame, max_rate: float = 0.5) -> DataFrame:
-    """Rule figures per document with ``kept``: false if a base rule fails or the host's shrunk rate is too high.
+    """Rule figures per document with ``kept``: false if a base rule fails or the host's shrunk rate is surely too high.
 
     Documents without a source share one host. A repeated row is judged each time it stands in ``docs``.
     Only doc_id, text and source are read, so other columns never clash. No documents, no rows.
