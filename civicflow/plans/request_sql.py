@@ -56,3 +56,40 @@ both_systems AS (
   FROM service_requests WHERE NOT {_flag('legacy_record')} GROUP BY 1, 2)
 SELECT {_pad('ward')} || '_' || lpad(year::VARCHAR, 4, '0'), {', '.join(f'sum({m})::BIGINT' for m in _M)}
 FROM both_systems WHERE ward IS NOT NULL AND year IS NOT NULL GROUP BY ward, year"""
+
+_YEARS = " UNION ALL ".join(
+    f"SELECT '{table}' AS source, {_area('community_area')} AS area, year({_ts('creation_date')}) AS year FROM {table}" for table in _FEEDS.values()
+)
+YEARLY_COUNTS_AUDIT_SQL = f"""WITH old AS ({_YEARS}),
+complete AS (SELECT area, year FROM old GROUP BY 1, 2 HAVING count(DISTINCT source) = 6),
+cur AS (SELECT sr_type, {_area('community_area')} AS area, year({_ts('created_date')}) AS year, {_flag('legacy_record')} AS legacy FROM service_requests)
+SELECT source, CASE WHEN area IS NULL THEN 'no_area' WHEN year IS NULL THEN 'no_year'
+  WHEN (area, year) NOT IN (SELECT (area, year) FROM complete WHERE area IS NOT NULL AND year IS NOT NULL) THEN 'not_in_all_feeds' ELSE 'counted' END AS outcome,
+  year::INT, count(*) FROM old GROUP BY ALL
+UNION ALL
+SELECT 'service_requests', CASE WHEN legacy THEN 'legacy' WHEN legacy IS NULL THEN 'no_legacy_flag' WHEN area IS NULL THEN 'no_area'
+  WHEN year IS NULL THEN 'no_year' WHEN {_LABEL_CASE} IS NOT NULL THEN 'counted'
+  WHEN lower(trim(sr_type)) IN ({', '.join(f"'{x.lower()}'" for x in _LABELS.values())}) THEN 'label_variant' ELSE 'other_type' END, year::INT, count(*)
+FROM cur GROUP BY ALL"""
+
+SERVICE_BY_INCOME_SQL = f"""WITH {_UNIFIED},
+sums AS (SELECT commarea, sum(CASE WHEN agg_income = -666666666 THEN 0 ELSE agg_income END) AS income,
+  sum(CASE WHEN total_pop = -666666666 THEN 0 ELSE total_pop END)::BIGINT AS pop FROM census_blocks GROUP BY 1),
+areas AS (SELECT commarea, pop, ceil(5 * row_number() OVER (ORDER BY income / pop, commarea) / count(*) OVER ())::INT AS fifth
+  FROM sums WHERE pop > 0 AND commarea IN (SELECT {_area('area_number')} FROM community_areas)),
+people AS (SELECT fifth, measure, count(*) AS areas, sum(pop)::BIGINT AS population
+  FROM areas, (SELECT unnest([{', '.join(f"'{m}'" for m in _M)}]) AS measure) GROUP BY 1, 2),
+asked AS (SELECT fifth, measure, count(*) AS n,
+  quantile_disc(CASE WHEN closed >= created THEN date_diff('microsecond', created, closed) END, 0.5) / 3.6e9 AS median
+  FROM unified JOIN areas ON area = commarea WHERE measure IS NOT NULL GROUP BY 1, 2)
+SELECT fifth, measure, areas, population, coalesce(n, 0), coalesce(n, 0) * 1000 / population, median
+FROM people LEFT JOIN asked USING (fifth, measure)"""
+
+ALREADY_REPORTED_NEARBY_SQL = f"""WITH {_UNIFIED},
+used AS (SELECT * FROM unified WHERE measure IS NOT NULL AND created IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+found AS (SELECT r.source, r.request_number, r.measure, r.created, e.source AS s, e.request_number AS n, e.created AS c
+  FROM used r JOIN used e ON r.measure = e.measure AND e.created < r.created AND abs(e.latitude - r.latitude) < 0.001
+  WHERE (e.closed > r.created OR (e.closed IS NULL AND e.status LIKE 'Open%')) AND 2 * 6371000 * asin(sqrt(
+    sin(radians(e.latitude - r.latitude) / 2) ** 2
+    + cos(radians(e.latitude)) * cos(radians(r.latitude)) * sin(radians(e.longitude - r.longitude) / 2) ** 2)) <= 100)
+SELECT * FROM found QUALIFY row_number() OVER (PARTITION BY source, request_number ORDER BY c, s, n) = 1"""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.measures import CURRENT_LABELS, MEASURES
-from civicflow.operators import tallies
+from civicflow.operators import dimensions, service, tallies
 from civicflow.operators.boundaries import area_at
+from civicflow.operators.nearby import first_open_reports
 from civicflow.plans.inputs import LandedInputs
+from civicflow.sources.staging import staged
 from civicflow.sources.layouts import FEED_MEASURE, HISTORICAL_FEEDS, LAYOUTS
 from civicflow.sources.tables import store_for
 
@@ -125,3 +128,49 @@ def locate_missing_areas(spark: SparkSession, landed_dir: str) -> DataFrame:
         parts.append(rows.select(F.lit(name).alias("source"), F.col(number).alias("request_number"), "community_area", "latitude", "longitude"))
     lost = reduce(DataFrame.unionByName, parts).join(known, "community_area", "left_anti")
     return lost.select("source", "request_number", "latitude", "longitude", area_at(areas, "longitude", "latitude").alias("located_area"))
+
+
+def already_reported_nearby(spark: SparkSession, landed_dir: str, metres: float = 100.0) -> DataFrame:
+    """Requests for a problem that was already reported close by and still open, with the first report of it."""
+    return first_open_reports(staged(unified_requests_frame(spark, landed_dir)), metres)
+
+
+def service_by_income(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """How much the poorer and richer fifths of all areas ask for, and how long the city takes to deliver."""
+    inputs = LandedInputs(spark, landed_dir)
+    fifths = service.income_fifths(dimensions.census_sums(inputs.census()), inputs.areas(["area_number"]))
+    return service.service_by_fifth(staged(unified_requests_frame(spark, landed_dir).select("measure", "area", "created", "closed")), fifths)
+
+
+def predict_completion_time(spark: SparkSession, landed_dir: str, cutoff: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
+    """Hours until each request created from ``cutoff`` on is closed, as learned from requests closed before."""
+    return service.predicted_hours(staged(unified_requests_frame(spark, landed_dir)), cutoff)
+
+
+def yearly_counts_audit(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Rows of every request table by year and by what becomes of them in the yearly counts.
+
+    Tables are reduced to counts before anything is compared. Outcomes in order of precedence: ``legacy`` and
+    ``no_legacy_flag`` (current table), ``no_area``, ``no_year``, ``not_in_all_feeds`` (old tables), ``label_variant``
+    and ``other_type`` (current table), ``counted``.
+    """
+    inputs = LandedInputs(spark, landed_dir)
+    lost = F.when(F.col("area").isNull(), "no_area").when(F.col("year").isNull(), "no_year")
+
+    labels = list(CURRENT_LABELS.values())
+    ascii_only = F.translate(F.trim("sr_type"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    kind = F.when(F.col("sr_type").isin(labels), "counted").when(ascii_only.isin([x.lower() for x in labels]), "label_variant").otherwise("other_type")
+    current = inputs.current(["sr_type", "created_date", "community_area", "legacy_record"]).select(
+        F.lit("service_requests").alias("source"), F.col("community_area").alias("area"), F.year("created_date").alias("year"), "legacy_record", kind.alias("kind")
+    )
+    state = F.when(F.col("legacy_record"), "legacy").when(F.col("legacy_record").isNull(), "no_legacy_flag")
+    current = current.select("source", F.coalesce(state, lost, "kind").alias("outcome"), "year").groupBy("source", "outcome", "year").agg(F.count("*").alias("requests"))
+
+    feeds = [
+        feed.select(F.lit(name).alias("source"), F.col("community_area").alias("area"), F.year("creation_date").alias("year"))
+        for name, feed in inputs.feeds(["community_area", "creation_date"]).items()
+    ]
+    rows = reduce(DataFrame.unionByName, feeds).groupBy("source", "area", "year").agg(F.count("*").alias("n"))
+    present = F.count("*").over(Window.partitionBy("area", "year"))
+    old = rows.withColumn("outcome", F.coalesce(lost, F.when(present < len(feeds), "not_in_all_feeds"), F.lit("counted")))
+    return current.unionByName(old.groupBy("source", "outcome", "year").agg(F.sum("n").alias("requests")))

@@ -18,6 +18,9 @@ from table_helpers import as_bag, data_dir, duck_over
     (requests.unified_requests, request_sql.UNIFIED_REQUESTS_SQL),
     (requests.open_requests_by_month, request_sql.OPEN_REQUESTS_BY_MONTH_SQL),
     (requests.yearly_counts_by_ward, request_sql.YEARLY_COUNTS_BY_WARD_SQL),
+    (requests.yearly_counts_audit, request_sql.YEARLY_COUNTS_AUDIT_SQL),
+    (requests.service_by_income, request_sql.SERVICE_BY_INCOME_SQL),
+    (requests.already_reported_nearby, request_sql.ALREADY_REPORTED_NEARBY_SQL),
 ])
 def test_job_equals_reference_sql(spark, folder, job, sql):
     assert as_bag(job(spark, data_dir(folder)).collect()) == as_bag(duck_over(data_dir(folder)).sql(sql).fetchall())
