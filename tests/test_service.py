@@ -61,7 +61,7 @@ def test_medians_are_exact(spark):
     assert got == {k: v[(len(v) - 1) // 2] for k, v in values.items()}
 
 
-def test_predictions_know_nothing_of_the_outcome_and_beat_plain_medians(spark):
+def test_predictions_know_nothing_of_the_outcome_and_err_about_as_little_as_plain_medians(spark):
     requests = unified_requests_frame(spark, data_dir("sf0.01"))
     cutoff = dt.datetime(2018, 1, 1)
     got = predicted_hours(requests, cutoff).toPandas().set_index(["source", "request_number"]).sort_index()
