@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from civicflow.functions.measures import MEASURES
 from civicflow.plans import analytics, batch, catalog, serving
 from civicflow.sources.landed import csv_scan, files_by_line_breaks
 from civicflow.sources.layouts import COMMUNITY_AREAS, LAYOUTS
-from civicflow.sources.tables import TableStore
+from civicflow.sources.tables import TableStore, default_root
 from civicflow.streaming import speed_layer
 
 
@@ -25,6 +26,11 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tables_of_a_cluster_lie_in_its_warehouse():
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/mnt/warehouse"}, sparkContext=SimpleNamespace(master="spark://host:7077"))
+    assert default_root(session) == "file:/mnt/warehouse/civicflow"
+
+
 def test_buckets_without_updates_keep_their_files(spark, store):
     table = store.keyed("t", "k", buckets=8)
     files = lambda: {b: sorted(os.listdir(f"{table.path}/{b}")) for b in os.listdir(table.path) if b.startswith("bucket=")}
