@@ -241,6 +241,15 @@ def test_known_words_in_senseless_order_are_perplexing(spark):
     assert sum(kept[i] for i in range(150, 200)) >= 48 and not any(kept[i] for i in range(200, 220))
 
 
+def test_the_model_learns_from_all_of_much_trusted_text(spark):
+    # Each document repeats two words of its own, so it is foreseen only if the model has learned from it; 23 million characters.
+    own_words = F.concat_ws(" ", F.sha2(F.col("id").cast("string"), 256), F.sha2(F.concat("id", F.lit("b")), 256), F.lit(""))
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.repeat(own_words, 3000).alias("text"), F.lit("en").alias("lang"))
+    learned = {r.doc_id for r in docs.filter(F.xxhash64(F.lit("half"), "doc_id") % 2 == 0).collect()}
+    got = perplexity.judge_by_perplexity(docs, docs.select("doc_id")).collect()
+    assert {r.doc_id for r in got if r.perplexity < 1.5} == learned and len(got) == 60
+
+
 def test_neighbours_are_exact_on_few_vectors(spark):
     random_ = np.random.default_rng(1)
     vectors = random_.normal(size=(300, 8))
