@@ -53,6 +53,26 @@ def test_first_reports_equal_brute_force_anywhere_on_earth(spark):
     assert len(got) == len(expected) > 200
 
 
+def test_requests_in_a_dense_place_are_not_written_out_in_pairs(spark):
+    n = 1500  # made up, all of them within 100 metres and each at its own place
+    rows = [("a", f"{i:04}", "potholes", "Open", START + dt.timedelta(hours=i), None, None, 41.8 + i * 1e-7, -87.6) for i in range(n)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = first_open_reports(spark.createDataFrame(rows, SCHEMA))
+        got = found.collect()
+        left, shuffled = [found._jdf.queryExecution().executedPlan()], 0
+        while left:
+            node = left.pop()
+            written = node.metrics().get("shuffleRecordsWritten")
+            shuffled += written.get().value() if written.isDefined() else 0
+            left += [node.children().apply(i) for i in range(node.children().size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(got) == n - 1 and {r.first_request_number for r in got} == {"0000"}
+    assert 0 < shuffled < 20 * n
+
+
 def test_medians_are_exact(spark):
     pick = random.Random(6)
     rows = [(k, pick.choice([pick.randrange(10**11), 7 * 3_600_000_000])) for k in "abc" for _ in range(pick.randrange(1, 200))] + [("d", None)]
