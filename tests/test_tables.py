@@ -13,6 +13,7 @@ from civicflow.functions.measures import MEASURES
 from civicflow.plans import analytics, batch, catalog, serving
 from civicflow.sources.landed import csv_scan, files_by_line_breaks
 from civicflow.sources.layouts import COMMUNITY_AREAS, LAYOUTS
+from civicflow.sources.staging import staged
 from civicflow.sources.tables import TableStore, default_root
 from civicflow.streaming import speed_layer
 
@@ -31,6 +32,15 @@ def test_tables_of_a_cluster_lie_in_its_warehouse():
     assert default_root(session) == "file:/mnt/warehouse/civicflow"
 
 
+def test_intermediate_texts_take_less_disk_than_with_the_default_codec(spark, tmp_path):
+    size = lambda df: sum(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles())
+    # Made-up lines of numbers, which hardly repeat.
+    texts = spark.range(20_000, numPartitions=1).select(F.concat_ws(" ", *[F.abs(F.xxhash64("id", F.lit(i))).cast("string") for i in range(4)]).alias("text"))
+    texts.write.parquet(f"{tmp_path}/plain")
+    kept = staged(texts)
+    assert kept.count() == 20_000 and size(kept) < 0.8 * size(spark.read.parquet(f"{tmp_path}/plain"))
+
+
 def test_buckets_without_updates_keep_their_files(spark, store):
     table = store.keyed("t", "k", buckets=8)
     files = lambda: {b: sorted(os.listdir(f"{table.path}/{b}")) for b in os.listdir(table.path) if b.startswith("bucket=")}
