@@ -24,6 +24,23 @@ def test_ids_are_those_of_the_plain_tokenizer(name):
         assert np.frombuffer(own.encode(text), own.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_and_line_feeds_beside_words_keep_the_plain_ids(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    own, plain = WordCachingTokenizer(path, max_cached=40), Tokenizer.from_file(path)
+    starts = ["été", "ÉTÉ", "İl", "J\u030c", "a1", "'s", "x's", "..."]
+    text = " ".join(f"{s}{mark} b\n{s}{mark}" for s in starts for mark in ["", ".", "?!", '".)', "###", "%,a", "'"])
+    assert np.frombuffer(own.encode(text), own.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_a_word_is_merged_once_whatever_its_case_and_marks():
+    own, merged = WordCachingTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    merge = own._merge
+    own._merge = lambda word: merged.append(word) or merge(word)
+    own.encode("a überfall Überfall, ÜBERFALL!? überfall###")
+    assert len(merged) == len(set(merged)) == 2
+
+
 def test_grown_trees_find_most_neighbours_despite_repeated_rows(spark):
     random = np.random.default_rng(4)
     vectors = (random.normal(size=(40, 12))[random.integers(0, 40, 4000)] + 0.4 * random.normal(size=(4000, 12))).astype(np.float32)
