report_increments_stream: read all fields of a report message at once

Symptom: CPU seconds rise with every message, and most of them go into decoding JSON rather than counting.
Evidence: over 251,250 messages the decoding stage took 7 s of task time, 6 s of it JVM CPU; each of six fields was searched for up to four times in every text.
Fix: one cast turns the parsed text into its six fields, which keep their JSON types; flags are then told by their JSON text. Every job that decodes messages gains. Results stay the same, also for rejected messages.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 623 -> 477 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1269 -> 860 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 620 -> 471 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -17,26 +17,18 @@ from pyspark.sql import functions as F
 from civicflow.functions.measures import MEASURES, presence_flag
 
 REPORT_FIELDS = ("neighbourhood", *MEASURES)
+# A report's fields, each keeping the type it has in JSON.
+_REPORT_TYPE = f"struct<{', '.join(f'{name}: variant' for name in REPORT_FIELDS)}>"
 
 
-def _field(parsed: Column, name: str, to: str) -> Column:
-    return F.try_variant_get(parsed, f"$.{name}", to)
-
-
-def _json_type(parsed: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(parsed, name, "variant"))
-
-
-def reject_reason(parsed: Column) -> Column:
-    """Why a parsed message is rejected, or NULL for a valid one."""
-    reason = F.when(parsed.isNull(), F.lit("malformed json"))
-    reason = reason.when(
-        F.coalesce(_json_type(parsed, "neighbourhood"), F.lit("")) != F.lit("STRING"), F.lit("name not a string")
-    )
-    reason = reason.when(_field(parsed, "neighbourhood", "string") == F.lit(""), F.lit("empty name"))
+def reject_reason() -> Column:
+    """Why a message is rejected, or NULL for a valid one, by the fields that :func:`decode_messages` reads."""
+    reason = F.when(~F.col("whole"), F.lit("malformed json"))
+    reason = reason.when(F.coalesce("name_type", F.lit("")) != F.lit("STRING"), F.lit("name not a string"))
+    reason = reason.when(F.col("neighbourhood") == F.lit(""), F.lit("empty name"))
     for flag in MEASURES:
-        present = _field(parsed, flag, "variant").isNotNull()
-        reason = reason.when(present & (_json_type(parsed, flag) != F.lit("BOOLEAN")), F.lit(f"{flag} not a boolean"))
+        # As JSON text, only a boolean reads true or false: a string keeps its quotes.
+        reason = reason.when(~F.col(f"{flag}_json").isin("true", "false"), F.lit(f"{flag} not a boolean"))
     return reason
 
 
@@ -51,21 +43,24 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     # comes second only if the text is exactly one value.
     mark = F.md5("value")
     framed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"'), mark, F.lit('"]')))
-    whole = F.try_variant_get("framed", "$[1]", "string") == mark
-    parsed = F.when(whole, F.try_variant_get("framed", "$[0]", "variant"))
+    whole = F.coalesce(F.try_variant_get("framed", "$[1]", "string") == mark, F.lit(False))
+    # All fields in one pass over the object, instead of a search for each.
+    report = F.when(whole, F.try_variant_get("framed", "$[0]", _REPORT_TYPE))
+    field = F.col("report").getField
+    place = ["partition", "offset", "ts", "value"]
     return (
-        # In a step of its own, so that each text is parsed once.
-        messages.select("partition", "offset", "ts", "value", framed.alias("framed"))
-        .select("partition", "offset", "ts", "value", parsed.alias("parsed"))
+        # In steps of their own, so that each text is parsed once and each field is read once.
+        messages.select(*place, framed.alias("framed"))
+        .select(*place, whole.alias("whole"), report.alias("report"))
         .select(
-            "partition",
-            "offset",
-            "ts",
-            "value",
-            reject_reason(F.col("parsed")).alias("reject_reason"),
-            _field(F.col("parsed"), "neighbourhood", "string").alias("neighbourhood"),
-            *[F.coalesce(_field(F.col("parsed"), f, "boolean"), F.lit(False)).alias(f) for f in MEASURES],
+            *place,
+            "whole",
+            F.schema_of_variant(field("neighbourhood")).alias("name_type"),
+            F.try_variant_get(field("neighbourhood"), "$", "string").alias("neighbourhood"),
+            *[F.to_json(field(f)).alias(f"{f}_json") for f in MEASURES],
+            *[F.coalesce(F.try_variant_get(field(f), "$", "boolean"), F.lit(False)).alias(f) for f in MEASURES],
         )
+        .select(*place, reject_reason().alias("reject_reason"), *REPORT_FIELDS)
     )
 
 

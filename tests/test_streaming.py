@@ -191,3 +191,27 @@ def test_submissions_reach_the_latest_reports(spark):
     expected = as_bag(expected.fetchall())
     assert as_bag(speed_layer.speed_layer_build(spark, folder).collect()) == expected
     assert as_bag(speed_layer.speed_layer_build(spark, folder).collect()) == expected
+
+
+def test_fields_of_other_types_are_told_apart(spark):
+    """Made-up messages, each with the reason it is rejected for and its rodents flag as far as it reads as one."""
+    cases = [
+        ('{"neighbourhood":"A","rodents":true}', None, True),
+        ('{"neighbourhood":"A","RODENTS":true,"x":[1]}', None, False),
+        ('{"neighbourhood":"A","rodents":"true"}', "rodents not a boolean", True),
+        ('{"neighbourhood":"A","rodents":null}', "rodents not a boolean", False),
+        ('{"neighbourhood":"A","rodents":{"a":true}}', "rodents not a boolean", False),
+        ('{"neighbourhood":["A"],"rodents":true}', "name not a string", True),
+        ('[{"neighbourhood":"A"}]', "name not a string", False),
+        ("null", "name not a string", False),
+        ('{"neighbourhood":"","rodents":3}', "empty name", True),
+        ('{"neighbourhood":"A"},1', "malformed json", False),
+        ("", "malformed json", False),
+        (None, "malformed json", False),
+    ]
+    rows = [(0, i, None, text) for i, (text, _, _) in enumerate(cases)]
+    decoded = reports.decode_messages(spark.createDataFrame(rows, "partition int, offset bigint, ts timestamp_ntz, value string"))
+    assert [(r.value, r.reject_reason, r.rodents) for r in decoded.orderBy("offset").collect()] == cases
+    # The plan searches the text for its fields once, not once per field.
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$[0]") == 1 and "$.rodents" not in plan
