report_increments_stream: run the streaming state once per micro-batch

Symptom: the stream reads the messages' shuffle twice and runs its Python state twice for each micro-batch.
Evidence: merging a batch into the counts reads it twice, first for the buckets it touches; two stages held the state operator, each reading all 251,250 messages: 5 MB shuffled, 9 MB read.
Fix: keep the batch's new totals, one row per changed key and block of messages, until they are merged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 623 -> 477 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1269 -> 860 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 620 -> 471 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -148,8 +148,16 @@ def start_report_increments(
     totals = placed.groupBy("partition", "block").transformWithStateInPandas(
         BlockTotals(), outputStructType=TOTALS_SCHEMA, outputMode="Update", timeMode="None"
     )
-    table = increments_table(store)
-    return _writer(totals, checkpoint, trigger, "update").foreachBatch(lambda batch, _: table.merge(batch)).start()
+
+    def keep(batch: DataFrame, _: int) -> None:
+        # Merging reads its updates twice; without this, each time would run the state again.
+        batch.persist()
+        try:
+            increments_table(store).merge(batch)
+        finally:
+            batch.unpersist()
+
+    return _writer(totals, checkpoint, trigger, "update").foreachBatch(keep).start()
 
 
 def report_increments(store: TableStore) -> DataFrame:

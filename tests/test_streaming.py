@@ -11,7 +11,7 @@ from civicflow.functions.measures import MEASURES
 from civicflow.operators import dimensions, reports
 from civicflow.plans.inputs import LandedInputs
 from civicflow.sources.layouts import MESSAGE_SCHEMA
-from civicflow.sources.tables import TableStore
+from civicflow.sources.tables import KeyedTable, TableStore
 from civicflow.streaming import block_totals, jobs, speed_layer
 
 from table_helpers import as_bag, data_dir, duck_over
@@ -215,3 +215,19 @@ def test_fields_of_other_types_are_told_apart(spark):
     # The plan searches the text for its fields once, not once per field.
     plan = decoded._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("$[0]") == 1 and "$.rodents" not in plan
+
+
+def test_state_runs_once_per_micro_batch(spark, tmp_path, monkeypatch):
+    rows = [(0, i, datetime(2020, 5, 1), None, '{"neighbourhood":"NORTH","rodents":true}') for i in range(3)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "in"))
+    kept, merge = [], KeyedTable.merge
+
+    def watched(table, updates, *args):
+        kept.append(updates.storageLevel.useDisk)  # merging evaluates its updates twice
+        merge(table, updates, *args)
+
+    monkeypatch.setattr(KeyedTable, "merge", watched)
+    lookup = spark.createDataFrame([("NORTH", "07")], "community string, commarea string")
+    got = run_increments(spark, str(tmp_path / "in"), TableStore(spark, str(tmp_path / "store")), str(tmp_path / "check"), lookup)
+    assert [(r.commarea_year, r.rodents) for r in got.collect()] == [("07_2020", 3)]
+    assert kept and all(kept)
