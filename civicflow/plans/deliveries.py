@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.measures import MEASURES
@@ -17,8 +17,10 @@ def one_row_each(requests: DataFrame) -> DataFrame:
 
     If rows tie, each column takes its greatest value among them, so the result does not depend on their order.
     """
-    latest = [F.max(F.struct(F.col("last_modified_date").alias("at"), F.col(c).alias("value")))["value"].alias(c) for c in requests.columns if c != "sr_number"]
-    return requests.groupBy("sr_number").agg(*latest).select(*requests.columns)
+    # Ranks let Spark drop older rows before it shuffles them, and the rows that stay travel as they are.
+    newest = Window.partitionBy("sr_number").orderBy(F.desc_nulls_last("last_modified_date"))
+    latest = requests.withColumn("__rank", F.rank().over(newest)).filter("__rank = 1")
+    return latest.groupBy("sr_number").agg(*[F.max(c).alias(c) for c in requests.columns if c != "sr_number"]).select(*requests.columns)
 
 
 def apply_delivery(store: TableStore, delivery: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def apply_delivery(store: TableStore, delivery: DataFrame) -> DataFrame:
     run that stopped between the two tables is thus put right by the next one, and the same delivery changes nothing twice.
     """
     requests = store.keyed("requests", "sr_number", buckets=32, bloom=True)
-    requests.merge(one_row_each(delivery))
+    requests.merge(delivery, one_each=one_row_each)
     counts = yearly_table(store)
     current = (requests.read() if requests.read() is not None else delivery).select(*tallies.CURRENT_COLUMNS)
     after = tallies.by_key(tallies.current_counts(tallies.area_year_tallies(current, {})))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 from table_helpers import as_bag, data_dir
 
 from civicflow.functions.measures import CURRENT_LABELS
-from civicflow.plans.deliveries import apply_delivery
+from civicflow.plans.deliveries import apply_delivery, one_row_each
 from civicflow.plans.inputs import LandedInputs
 from civicflow.sources.tables import TableStore
 
@@ -43,3 +44,20 @@ def test_a_delivery_changes_the_counts_of_its_requests(spark, tmp_path):
     assert changed == as_bag([(*k, before[k], after[k]) for k in before | after if before[k] != after[k]]) != []
     assert apply_delivery(store, moved).count() == 0
     assert apply_delivery(store, moved.limit(0)).count() == 0
+
+
+def test_one_row_each_takes_the_latest_and_the_greatest_of_ties(spark):
+    day = lambda n: datetime(2023, 1, n)
+    rows = [
+        ("A", day(1), "z", 9), ("A", day(2), "b", None), ("A", day(2), "a", 1), ("A", None, "zz", 99),
+        ("B", None, None, 1), ("B", None, "x", None), ("B", None, "x", None),
+        ("C", day(1), None, None), ("C", None, "y", 5),
+        (None, day(1), "m", 1), (None, day(3), "k", 2),
+    ]
+    requests = spark.createDataFrame(rows, "sr_number string, last_modified_date timestamp_ntz, status string, ward int")
+    assert as_bag(one_row_each(requests).collect()) == as_bag([("A", day(2), "b", 1), ("B", None, "x", 1), ("C", day(1), None, None), (None, day(3), "k", 2)])
+    assert one_row_each(requests.limit(0)).count() == 0
+    # Older rows are dropped before the only shuffle, which carries one last_modified_date per row.
+    plan = one_row_each(requests)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange"):]
+    assert plan.count("Exchange") == 1 and "WindowGroupLimit" in below and "struct" not in below
