@@ -145,3 +145,18 @@ def test_application_counts_batch_and_submissions(spark):
             totals[key] = [n + bool(r[m]) for n, m in zip(totals.get(key, [0] * 5), MEASURES)]
     expected = [(name, int(k[-4:]), *[str(n) if n else "-" for n in v]) for name, c in codes.items() for k, v in totals.items() if k[:-5] == c]
     assert as_bag(got) == as_bag(expected) != []
+
+
+def test_files_with_line_breaks_in_fields_are_told_apart(spark, tmp_path):
+    """Made-up exports; quotes that are doubled, empty fields, blank lines and letters of several bytes do not mislead."""
+    files = {
+        "plain": 'a,b\n"é, ""ü""",""\n\nŌ,"x"\n"""",1\n',
+        "broken": 'a,b\n1,"é\nü"\n2,x\n',
+        "broken in a quote": 'a,b\n1,"""é\n"""\n',
+        "empty": "",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+    found = files_by_line_breaks(spark, str(tmp_path))
+    plain, broken = (sorted(os.path.basename(f) for f in part) for part in found)
+    assert (plain, broken) == (["plain.csv"], ["broken in a quote.csv", "broken.csv"])
